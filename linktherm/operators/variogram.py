@@ -100,22 +100,14 @@ FIT_SCHEMA = T.StructType([
 ])
 
 
-def _sph_shape(lag: np.ndarray, r: float) -> np.ndarray:
-    h = np.minimum(lag / r, 1.0) if r > 0 else np.ones_like(lag)
-    return 1.5 * h - 0.5 * h ** 3
-
-
-def _soft_l1(res: np.ndarray) -> float:
-    return float(np.sum(2.0 * (np.sqrt(1.0 + res ** 2) - 1.0)))
-
-
-def fit_spherical(lag: np.ndarray, gamma: np.ndarray, grid: int = 400, iters: int = 25) -> tuple:
+def fit_spherical(lag: np.ndarray, gamma: np.ndarray, grid: int = 400, iters: int = 30) -> tuple:
     """Bounded robust fit of (psill, range, nugget) with soft-L1 loss.
 
     Bounds: 0 <= psill <= 10 max(gamma), 0 <= range <= max(lag), 0 <= nugget <= max(gamma).
-    For each trial range on a grid the model is linear in (psill, nugget),
-    solved by iteratively reweighted least squares within the bounds; the
-    best range is then refined on a finer grid around it.
+    For every trial range of a grid the model is linear in (psill, nugget);
+    all trial ranges are solved at once by iteratively reweighted least
+    squares (closed-form 2 x 2 normal equations, clipped to the bounds), and
+    the best range is refined on a finer grid around it.
     """
     lag = np.asarray(lag, float)
     gamma = np.asarray(gamma, float)
@@ -124,33 +116,39 @@ def fit_spherical(lag: np.ndarray, gamma: np.ndarray, grid: int = 400, iters: in
     if gamma.size == 0 or gmax <= 0 or lmax <= 0:
         return 0.0, lmax, max(gmax, 0.0), 0.0
 
-    def solve_linear(r):
-        x = _sph_shape(lag, r)
-        s, c = max(gmax - gamma.min(), 0.0), max(gamma.min(), 0.0)
+    def solve(ranges: np.ndarray):
+        x = 1.5 * np.minimum(lag[None, :] / ranges[:, None], 1.0)
+        x = x - 0.5 * (x / 1.5) ** 3
+        s = np.full(ranges.size, max(gmax - gamma.min(), 0.0))
+        c = np.full(ranges.size, max(gamma.min(), 0.0))
         for _ in range(iters):
-            res = c + s * x - gamma
+            res = c[:, None] + s[:, None] * x - gamma[None, :]
             w = 1.0 / np.sqrt(1.0 + res ** 2)
-            a = np.vstack([x, np.ones_like(x)]).T * np.sqrt(w)[:, None]
-            sol, *_ = np.linalg.lstsq(a, gamma * np.sqrt(w), rcond=None)
-            s_new = float(np.clip(sol[0], 0.0, 10 * gmax))
-            c_new = float(np.clip(sol[1], 0.0, gmax))
-            if abs(s_new - s) < 1e-12 and abs(c_new - c) < 1e-12:
-                s, c = s_new, c_new
-                break
+            sw, sx, sxx = w.sum(1), (w * x).sum(1), (w * x * x).sum(1)
+            sy, sxy = (w * gamma).sum(1), (w * x * gamma).sum(1)
+            det = sw * sxx - sx * sx
+            safe = np.where(np.abs(det) > 1e-300, det, np.inf)
+            s_new = np.clip((sw * sxy - sx * sy) / safe, 0.0, 10 * gmax)
+            # the nugget's normal equation given the (possibly clipped) psill
+            c_new = np.clip((sy - s_new * sx) / sw, 0.0, gmax)
+            done = np.allclose(s_new, s, atol=1e-13) and np.allclose(c_new, c, atol=1e-13)
             s, c = s_new, c_new
-        return s, c, _soft_l1(c + s * x - gamma)
+            if done:
+                break
+        res = c[:, None] + s[:, None] * x - gamma[None, :]
+        loss = np.sum(2.0 * (np.sqrt(1.0 + res ** 2) - 1.0), axis=1)
+        return s, c, loss
 
-    best = None
-    for r in np.linspace(lmax / grid, lmax, grid):
-        s, c, loss = solve_linear(r)
-        if best is None or loss < best[3] - 1e-15:
-            best = (s, r, c, loss)
+    ranges = np.linspace(lmax / grid, lmax, grid)
+    s, c, loss = solve(ranges)
+    b = int(np.argmin(loss))
     step = lmax / grid
-    for r in np.linspace(max(best[1] - step, step / 10), min(best[1] + step, lmax), 41):
-        s, c, loss = solve_linear(r)
-        if loss < best[3] - 1e-15:
-            best = (s, r, c, loss)
-    return best
+    fine = np.linspace(max(ranges[b] - step, step / 10), min(ranges[b] + step, lmax), 41)
+    s2, c2, loss2 = solve(fine)
+    b2 = int(np.argmin(loss2))
+    if loss2[b2] < loss[b]:
+        return float(s2[b2]), float(fine[b2]), float(c2[b2]), float(loss2[b2])
+    return float(s[b]), float(ranges[b]), float(c[b]), float(loss[b])
 
 
 def fit_variogram(empirical: DataFrame) -> DataFrame:
