@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linktherm.functions.times import date_start_utc, local_date
+from linktherm.functions.times import local_date
 from linktherm.settings import DAYLIGHT_LAT, DAYLIGHT_LON, DAYLIGHT_TZ, SUN_ZENITH_DEG
 
 
@@ -59,8 +59,9 @@ def with_sun_times(df, date_col: str, lat: float = DAYLIGHT_LAT, lon: float = DA
     df = df.withColumn(cos_h, cos_hour_angle(F.col(decl), lat, zenith))
     c = F.col(cos_h)
     df = df.withColumn(h, F.degrees(F.acos(F.when(F.abs(c) <= 1, c))))
-    start = F.unix_micros(date_start_utc(F.col(date_col)))
-    to_ts = lambda m: F.timestamp_micros((start + F.round(m * 60e6)).cast("bigint"))
+    # instants to the whole second: the formulas are good to about a minute
+    start = F.unix_date(F.col(date_col)).cast("bigint") * 86400
+    to_ts = lambda m: F.timestamp_seconds(F.round(start + m * 60).cast("bigint"))
     rise = F.lit(720.0) - 4 * (F.lit(lon) + F.col(h)) - F.col(eot)
     sset = F.lit(720.0) - 4 * (F.lit(lon) - F.col(h)) - F.col(eot)
     df = df.withColumns({f"{prefix}rise": to_ts(rise), f"{prefix}set": to_ts(sset)})

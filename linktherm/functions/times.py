@@ -60,11 +60,6 @@ def local_date(ts: Column | str, tz: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(shifted) / (86400 * MICROS)).cast("int"))
 
 
-def date_start_utc(d: Column) -> Column:
-    """Midnight UTC of a DATE, as a timestamp."""
-    return F.timestamp_seconds(F.unix_date(d).cast("bigint") * 86400)
-
-
 def hour_label(ts: Column | str) -> Column:
     """``yyyy-MM-dd_HHmm`` of ``ts`` in UTC, independent of the session zone."""
     secs = epoch_seconds(ts)

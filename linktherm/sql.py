@@ -23,8 +23,10 @@ def sql_files() -> dict[str, str]:
 
 
 def reference_sql() -> dict[str, str]:
-    """{query name: SQL text}."""
-    res = {}
+    """{query name: SQL text}: statement constants of the plans, then ``.sql`` files."""
+    from linktherm.plans import station_sql, surface_sql
+
+    res = {**station_sql.QUERIES, **surface_sql.QUERIES}
     for name, path in sql_files().items():
         with open(path, encoding="utf-8") as fh:
             res[name] = fh.read()
