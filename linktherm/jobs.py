@@ -20,7 +20,9 @@ from linktherm.operators import maps
 from linktherm.operators import points as pts
 from linktherm.operators import region as reg
 from linktherm.operators import trend as tr
+from linktherm.operators import trend_models as tm
 from linktherm.operators import variogram as vgm
+from linktherm.plans.rounds import RoundJob, round_maps
 from linktherm.plans.stations import StationPlan
 from linktherm.plans.surface import SurfacePlan
 from linktherm.session import run_folder
@@ -303,6 +305,21 @@ def fit_variogram(spark: SparkSession, folder: str) -> DataFrame:
     return _surface(spark, folder).fitted_variogram
 
 
+def forest_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-forest trend (100 trees, seed 42) per eligible round at each station row."""
+    return tm.forest_trend(_surface(spark, folder).trend_inputs)
+
+
+def boosted_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Gradient-boosted trend (100 depth-3 stages, rate 0.1) per eligible round at each station row."""
+    return tm.boosted_trend(_surface(spark, folder).trend_inputs)
+
+
+def svr_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Epsilon-SVR trend (radial kernel, C = 1, epsilon = 0.1) per eligible round at each station row."""
+    return tm.svr_trend(_surface(spark, folder).trend_inputs)
+
+
 def nearest_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Neighbour count and nearest/farthest neighbour distance per inside cell and round."""
     return _surface(spark, folder).nearest_stations()
@@ -338,3 +355,27 @@ def colourise_surface(spark: SparkSession, folder: str) -> DataFrame:
     s = _surface(spark, folder)
     surf = s.trend_surface
     return maps.colourise(surf, maps.colour_scale(surf), s.palette, s.settings.levels)
+
+
+# -- rounds --------------------------------------------------------------------------------
+
+HOURLY_ROUND_END = dt.datetime(2026, 3, 5, 13, tzinfo=UTC)
+
+
+def map_images(spark: SparkSession, folder: str) -> DataFrame:
+    """One transparent north-up PNG per round with enough stations, named by the round label."""
+    return round_maps(_surface(spark, folder))
+
+
+def hourly_round(spark: SparkSession, folder: str, round_end: dt.datetime = HOURLY_ROUND_END) -> DataFrame:
+    """One scheduled round: the last hour of telemetry to stored points, an audit row and a map.
+
+    Side outputs go to a fresh run folder; the round's predictions are returned.
+    """
+    job = RoundJob(spark, folder, run_folder(spark, "rounds"))
+    return job.run(round_end - dt.timedelta(hours=1), round_end)
+
+
+def backfill_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every round of the whole history in one job: store, audit rows and maps; returns all predictions."""
+    return RoundJob(spark, folder, run_folder(spark, "rounds")).run()

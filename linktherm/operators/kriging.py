@@ -13,10 +13,11 @@ the rows of the (2q + 1)^2 buckets with q = ceil(R / S_l), R = 2 sqrt(2) S_l
 (round, level, bucket); the top level always covers every station, so rounds
 with fewer than k rows use them all.
 
-Kriging (one task per round and tile)
--------------------------------------
-A task receives the candidate rows of its (round, tile) and reads the tile's
-inside cells from the static grid table written once per job. For each cell
+Kriging (one grouped-map call per round)
+----------------------------------------
+A call receives the candidate rows of every tile of its round and, tile by
+tile, reads the tile's inside cells from the static grid table written once
+per job. For each cell
 it takes the k = min(K, n) nearest rows, ties broken by (distance, ip, time).
 Cells that share a neighbour set share the kriging matrix, so each distinct
 set is factorised once and its cells are solved together; a singular matrix
@@ -197,37 +198,49 @@ NEIGHBOUR_SCHEMA = T.StructType([
 ])
 
 
+def _tile_result(pdf: pd.DataFrame, grid_path: str, k_max: int, mode: str) -> pd.DataFrame:
+    """Neighbour statistics or kriged residuals of one tile's inside cells."""
+    pdf = pdf.sort_values(["ip", "time"], kind="stable")
+    ci, cj, cx, cy = load_tile_cells(grid_path, int(pdf["tile"].iloc[0]))
+    n = int(pdf["n"].iloc[0])
+    k = min(k_max, n, len(pdf))
+    sx = pdf["x"].to_numpy(np.float64)
+    sy = pdf["y"].to_numpy(np.float64)
+    dist = np.hypot(cx[:, None] - sx[None, :], cy[:, None] - sy[None, :])
+    if mode == "neighbours":
+        part = np.partition(dist, k - 1, axis=1) if k < dist.shape[1] else np.sort(dist, axis=1)
+        return pd.DataFrame({"i": ci, "j": cj, "neighbours": np.full(ci.size, k, dtype=np.int32),
+                             "d1": dist.min(axis=1), "dk": part[:, k - 1]})
+    vg = Spherical(float(pdf["nugget"].iloc[0]), float(pdf["psill"].iloc[0]), float(pdf["range_m"].iloc[0]))
+    order = nearest_order(dist, k)
+    est = solve_kriging(sx, sy, pdf["residual"].to_numpy(np.float64), cx, cy, order, vg)
+    return pd.DataFrame({"i": ci, "j": cj, "residual": est})
+
+
 def _task(grid_path: str, k_max: int, mode: str):
+    """Grouped-map function over one round: every tile of the round in turn."""
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ip", "time"], kind="stable")
-        tile = int(pdf["tile"].iloc[0])
-        ci, cj, cx, cy = load_tile_cells(grid_path, tile)
-        n = int(pdf["n"].iloc[0])
-        k = min(k_max, n, len(pdf))
-        sx = pdf["x"].to_numpy(np.float64)
-        sy = pdf["y"].to_numpy(np.float64)
         rnd = pdf["round_end"].iloc[0]
-        dist = np.hypot(cx[:, None] - sx[None, :], cy[:, None] - sy[None, :])
-        if mode == "neighbours":
-            part = np.partition(dist, k - 1, axis=1) if k < dist.shape[1] else np.sort(dist, axis=1)
-            return pd.DataFrame({"round_end": rnd, "i": ci, "j": cj, "neighbours": np.int32(k),
-                                 "d1": dist.min(axis=1), "dk": part[:, k - 1]})
-        vg = Spherical(float(pdf["nugget"].iloc[0]), float(pdf["psill"].iloc[0]), float(pdf["range_m"].iloc[0]))
-        order = nearest_order(dist, k)
-        est = solve_kriging(sx, sy, pdf["residual"].to_numpy(np.float64), cx, cy, order, vg)
-        return pd.DataFrame({"round_end": rnd, "i": ci, "j": cj, "residual": est})
+        parts = [_tile_result(t, grid_path, k_max, mode) for _, t in pdf.groupby("tile", sort=False)]
+        out = pd.concat(parts, ignore_index=True)
+        out.insert(0, "round_end", rnd)
+        return out
 
     return run
 
 
 def krige_cells(candidates: DataFrame, grid_path: str, k: int = NEIGHBOURS, mode: str = "krige") -> DataFrame:
-    """Run the per-(round, tile) task over candidate rows.
+    """Run the per-round task over candidate rows.
 
     ``candidates`` carries round_end, tile, n, ip, time, x, y, residual and
-    the variogram (nugget, psill, range_m) of its round.
+    the variogram (nugget, psill, range_m) of its round. One group is one
+    round: its size is bounded by the fixed grid (cells) and by the
+    candidate rows of its tiles, and one task per round keeps the number of
+    Python round trips proportional to rounds, not rounds times tiles.
     """
     schema = NEIGHBOUR_SCHEMA if mode == "neighbours" else KRIGE_SCHEMA
     cols = ["round_end", "tile", "n", "ip", "time", "x", "y"]
     if mode != "neighbours":
         cols += ["residual", "nugget", "psill", "range_m"]
-    return candidates.select(*cols).groupBy("round_end", "tile").applyInPandas(_task(grid_path, k, mode), schema)
+    return candidates.select(*cols).groupBy("round_end").applyInPandas(_task(grid_path, k, mode), schema)

@@ -26,11 +26,27 @@ from linktherm.sources import params
 
 
 class SurfacePlan:
-    def __init__(self, stations: StationPlan, tile: int = gridops.TILE):
+    """Lazy plan of the map side for the predictions of a :class:`StationPlan`.
+
+    ``predictions`` may replace the plan's own (for example predictions read
+    back from a stored table); station positions and elevations then come
+    from the plan's located catalogue, one row per radio.
+    """
+
+    def __init__(self, stations: StationPlan, tile: int = gridops.TILE, predictions: DataFrame | None = None):
         self.st = stations
         self.spark = stations.spark
         self.settings = stations.settings
         self.tile = tile
+        self._predictions = predictions
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        """Prediction rows with projected position and clamped elevation of their station."""
+        if self._predictions is None:
+            return self.st.scored_rows
+        cat = self.st.located_catalog.select("ip", "x", "y", "elevation_clamped")
+        return self._predictions.join(cat, "ip")
 
     # -- region and grid ---------------------------------------------------------
     @cached_property
@@ -74,15 +90,15 @@ class SurfacePlan:
     # -- station inputs and trend -----------------------------------------------------
     @cached_property
     def eligible(self) -> DataFrame:
-        return pts.eligible_rounds(self.st.predictions)
+        return pts.eligible_rounds(self.st.predictions if self._predictions is None else self._predictions)
 
     @cached_property
     def trend_inputs(self) -> DataFrame:
-        return tr.station_trend_inputs(self.st.scored_rows)
+        return tr.station_trend_inputs(self.scored)
 
     @cached_property
     def fill(self) -> DataFrame:
-        return tr.round_fill_elevation(self.st.scored_rows)
+        return tr.round_fill_elevation(self.scored)
 
     @cached_property
     def linear_trend(self) -> DataFrame:
