@@ -37,12 +37,21 @@ class StationPlan:
     """Lazy plan of the station side of the pipeline for one set of input tables."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None, settings: PipelineSettings | None = None,
-                 tables: Tables | None = None, telemetry: DataFrame | None = None):
+                 tables: Tables | None = None, telemetry: DataFrame | None = None,
+                 readings: DataFrame | None = None, metadata_from: "StationPlan | None" = None):
+        """``readings`` replaces the readings derived from telemetry (as in a stream of closed
+        windows); ``metadata_from`` shares another plan's raster, model and located catalogue."""
         ship_package(spark)
         self.spark = spark
         self.settings = settings or PipelineSettings()
         self.tables = tables or Tables(spark, folder)
         self._telemetry = telemetry
+        if readings is not None:
+            self.__dict__["readings"] = readings
+        if metadata_from is not None:
+            for name in ("raster", "projection", "dem_cells", "scaler", "linear_model", "catalog",
+                         "located_catalog"):
+                self.__dict__[name] = getattr(metadata_from, name)
 
     # -- inputs ---------------------------------------------------------------
     @property

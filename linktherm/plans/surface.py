@@ -33,12 +33,18 @@ class SurfacePlan:
     from the plan's located catalogue, one row per radio.
     """
 
-    def __init__(self, stations: StationPlan, tile: int = gridops.TILE, predictions: DataFrame | None = None):
+    def __init__(self, stations: StationPlan, tile: int = gridops.TILE, predictions: DataFrame | None = None,
+                 static_from: "SurfacePlan | None" = None):
+        """``static_from`` shares another plan's region, grid and palette (built once, reused)."""
         self.st = stations
         self.spark = stations.spark
         self.settings = stations.settings
         self.tile = tile
         self._predictions = predictions
+        if static_from is not None:
+            for name in ("polygons", "bounds", "edges", "grid_spec", "static_grid", "grid_tiles_path", "tiles",
+                         "palette"):
+                self.__dict__[name] = getattr(static_from, name)
 
     @cached_property
     def scored(self) -> DataFrame:
