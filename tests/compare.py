@@ -35,7 +35,7 @@ def _norm(name: str, dtype: str, decimals: int) -> str:
     if t in ("DOUBLE", "FLOAT", "REAL"):
         return f"CASE WHEN isnan({c}) THEN NULL ELSE round(CAST({c} AS DOUBLE), {decimals}) END AS {c}"
     if t.endswith("[]") and t[:-2] in ("DOUBLE", "FLOAT"):
-        return (f"list_transform({c}, v -> CASE WHEN isnan(v) THEN NULL ELSE round(CAST(v AS DOUBLE), {decimals}) END)"
+        return (f"list_transform({c}, lambda v: CASE WHEN isnan(v) THEN NULL ELSE round(CAST(v AS DOUBLE), {decimals}) END)"
                 f" AS {c}")
     if t in ("SMALLINT", "INTEGER", "BIGINT", "TINYINT", "HUGEINT"):
         return f"CAST({c} AS BIGINT) AS {c}"
