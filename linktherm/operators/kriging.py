@@ -20,8 +20,8 @@ tile, reads the tile's inside cells from the static grid table written once
 per job. For each cell
 it takes the k = min(K, n) nearest rows, ties broken by (distance, ip, time).
 Cells that share a neighbour set share the kriging matrix, so each distinct
-set is factorised once and its cells are solved together; a singular matrix
-takes the minimum-norm least-squares solution.
+set is solved once (all sets of a tile in one stacked LAPACK call); a
+singular matrix takes the minimum-norm least-squares solution.
 """
 
 from __future__ import annotations
@@ -130,55 +130,91 @@ def load_tile_cells(grid_path: str, tile: int) -> tuple[np.ndarray, ...]:
 
 
 def nearest_order(dist: np.ndarray, k: int) -> np.ndarray:
-    """Indices of the k nearest columns per row; columns are pre-sorted by the tie-break key."""
-    if k >= dist.shape[1]:
-        return np.argsort(dist, axis=1, kind="stable")
-    part = np.argpartition(dist, k - 1, axis=1)[:, :k]
-    kth = np.take_along_axis(dist, part, axis=1).max(axis=1)
-    # rows whose k-th distance is tied with a column outside the partition need the stable order
-    ties = (dist <= kth[:, None]).sum(axis=1) > k
-    out = part
-    if ties.any():
-        out = part.copy()
-        out[ties] = np.argsort(dist[ties], axis=1, kind="stable")[:, :k]
-    return out
+    """Column indices of the k nearest columns per row, ties broken by column order.
+
+    Columns are pre-sorted by the tie-break key, so among columns at the
+    k-th distance the first ones win. No sort: every column nearer than the
+    k-th distance is taken, then the needed number of columns at exactly that
+    distance in column order. Indices come back in column order.
+    """
+    m, n = dist.shape
+    if k >= n:
+        return np.tile(np.arange(n), (m, 1))
+    kth = np.partition(dist, k - 1, axis=1)[:, k - 1:k]
+    less = dist < kth
+    eq = dist == kth
+    need = k - less.sum(axis=1, keepdims=True)
+    chosen = less | (eq & (np.cumsum(eq, axis=1) <= need))
+    return np.nonzero(chosen)[1].reshape(m, k)
+
+
+_HASH_WEIGHTS = np.random.default_rng(20240607).integers(1, 2 ** 62, size=4096, dtype=np.int64)
+
+
+def distinct_rows(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct rows, index of each row's distinct row) of an integer matrix.
+
+    Rows are keyed by a 64-bit linear hash (wrapping arithmetic), which is
+    much faster than sorting whole rows; the grouping is then verified and,
+    on the rare collision, recomputed exactly.
+    """
+    m, k = sets.shape
+    if k > _HASH_WEIGHTS.size:
+        uniq, inv = np.unique(sets, axis=0, return_inverse=True)
+        return uniq, inv.reshape(-1)
+    with np.errstate(over="ignore"):
+        key = (sets.astype(np.int64) * _HASH_WEIGHTS[:k]).sum(axis=1)
+    _, first, inv = np.unique(key, return_index=True, return_inverse=True)
+    uniq = sets[first]
+    if not np.array_equal(uniq[inv], sets):
+        uniq, inv = np.unique(sets, axis=0, return_inverse=True)
+    return uniq, inv.reshape(-1)
 
 
 def solve_kriging(sx: np.ndarray, sy: np.ndarray, values: np.ndarray, cx: np.ndarray, cy: np.ndarray,
                   neighbours: np.ndarray, vg: Spherical) -> np.ndarray:
     """Ordinary kriging estimates at cells (cx, cy) from their neighbour index sets.
 
-    ``neighbours`` is (cells, k). Cells sharing a set share one matrix.
+    ``neighbours`` is (cells, k). The kriging matrix A = [G 1; 1' 0] is
+    symmetric, so a cell's estimate v' w with A w = [g0; 1] equals z' [g0; 1]
+    with A z = [v; 0]: one solve per distinct neighbour set, whatever the
+    number of its cells. All sets are solved in one stacked call; a singular
+    matrix takes the minimum-norm least-squares solution (the pseudo-inverse
+    of a symmetric matrix is symmetric, so the same identity holds).
     """
     m, k = neighbours.shape
-    out = np.empty(m)
     sets = np.sort(neighbours, axis=1)
-    uniq, inv = np.unique(sets, axis=0, return_inverse=True)
-    inv = inv.reshape(-1)
-    for u in range(uniq.shape[0]):
-        idx = uniq[u]
-        sel = np.nonzero(inv == u)[0]
-        px, py = sx[idx], sy[idx]
-        dss = np.hypot(px[:, None] - px[None, :], py[:, None] - py[None, :])
-        a = np.ones((k + 1, k + 1))
-        a[:k, :k] = vg.gamma(dss)
-        np.fill_diagonal(a[:k, :k], 0.0)
-        a[k, k] = 0.0
-        d0 = np.hypot(cx[sel][:, None] - px[None, :], cy[sel][:, None] - py[None, :])
-        g0 = vg.gamma(d0)
-        g0[d0 < 1e-10] = 0.0
-        b = np.ones((k + 1, sel.size))
-        b[:k, :] = g0.T
-        w = None
-        if np.linalg.cond(a) < 1e12:
-            try:
-                w = np.linalg.solve(a, b)
-            except np.linalg.LinAlgError:
-                w = None
-        if w is None:
-            w = np.linalg.lstsq(a, b, rcond=None)[0]
-        out[sel] = values[idx] @ w[:k, :]
-    return out
+    uniq, inv = distinct_rows(sets)
+    u = uniq.shape[0]
+    px, py = sx[uniq], sy[uniq]
+    d = np.hypot(px[:, :, None] - px[:, None, :], py[:, :, None] - py[:, None, :])
+    a = np.ones((u, k + 1, k + 1))
+    a[:, :k, :k] = vg.gamma(d)
+    diag = np.arange(k)
+    a[:, diag, diag] = 0.0
+    a[:, k, k] = 0.0
+    y = np.zeros((u, k + 1))
+    y[:, :k] = values[uniq]
+    try:
+        z = np.linalg.solve(a, y[:, :, None])[:, :, 0]
+        bad = ~np.isfinite(z).all(axis=1) | (np.abs(z).max(axis=1) > 1e12)
+    except np.linalg.LinAlgError:
+        z = np.zeros_like(y)
+        bad = np.ones(u, dtype=bool)
+    for t in np.nonzero(bad)[0]:
+        try:
+            z[t] = np.linalg.solve(a[t], y[t])
+            ok = np.isfinite(z[t]).all() and np.abs(z[t]).max() <= 1e12
+        except np.linalg.LinAlgError:
+            ok = False
+        if not ok:
+            z[t] = np.linalg.lstsq(a[t], y[t], rcond=None)[0]
+    st = uniq[inv]
+    d0 = np.hypot(cx[:, None] - sx[st], cy[:, None] - sy[st])
+    g0 = vg.gamma(d0)
+    g0[d0 < 1e-10] = 0.0
+    zc = z[inv]
+    return (zc[:, :k] * g0).sum(axis=1) + zc[:, k]
 
 
 KRIGE_SCHEMA = T.StructType([
