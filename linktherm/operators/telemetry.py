@@ -80,7 +80,7 @@ def ingest(raw: DataFrame, span: TimeSpan = PLAUSIBLE_SPAN) -> DataFrame:
     )
 
 
-def write_ingest(raw: DataFrame, out: str, span: TimeSpan = PLAUSIBLE_SPAN) -> tuple[str, str]:
+def write_ingest(raw: DataFrame, out: str, span: TimeSpan = PLAUSIBLE_SPAN, day_buckets: int = 64) -> tuple[str, str]:
     """Write the quarantine table and the clean table (partitioned by UTC day) under ``out``.
 
     Returns (clean path, quarantine path). Both writes overwrite only their
@@ -91,7 +91,9 @@ def write_ingest(raw: DataFrame, out: str, span: TimeSpan = PLAUSIBLE_SPAN) -> t
     clean_path, quarantine_path = f"{out}/clean", f"{out}/quarantine"
     quarantine(raw, span).write.mode("overwrite").parquet(quarantine_path)
     clean = ingest(raw, span).withColumn("day", utc_date("ts"))
-    clean.repartition("day").write.mode("overwrite").partitionBy("day").parquet(clean_path)
+    # each day is spread over ``day_buckets`` writers, so no single task holds a whole day (or a busy device's day)
+    bucket = F.pmod(F.xxhash64("ip", "ts", "field"), F.lit(day_buckets))
+    clean.repartition("day", bucket).write.mode("overwrite").partitionBy("day").parquet(clean_path)
     return clean_path, quarantine_path
 
 

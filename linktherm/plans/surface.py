@@ -126,7 +126,8 @@ class SurfacePlan:
 
     @cached_property
     def fitted_variogram(self) -> DataFrame:
-        return vgm.fit_variogram(self.empirical_variogram)
+        """Spherical fit per round; rounds above 20,000 station rows fit a seeded sample of pairs."""
+        return vgm.fit_variogram(vgm.sampled_variogram(self.residuals))
 
     # -- kriging -----------------------------------------------------------------------
     def _search(self, rounds: DataFrame) -> DataFrame:
