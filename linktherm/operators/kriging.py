@@ -116,13 +116,17 @@ _TILE_CACHE: dict = {}
 
 
 def load_tile_cells(grid_path: str, tile: int) -> tuple[np.ndarray, ...]:
-    """Inside cells (i, j, x, y) of one tile from the static grid table, cached per worker."""
+    """Inside cells (i, j, x, y, elevation) of one tile from the static grid table, cached per worker.
+
+    A missing elevation is NaN.
+    """
     key = (grid_path, int(tile))
     hit = _TILE_CACHE.get(key)
     if hit is None:
         import pyarrow.parquet as pq
-        t = pq.read_table(f"{grid_path}/tile={int(tile)}", columns=["i", "j", "x", "y"])
-        hit = tuple(t.column(c).to_numpy().astype(np.float64 if c in "xy" else np.int32) for c in ("i", "j", "x", "y"))
+        t = pq.read_table(f"{grid_path}/tile={int(tile)}", columns=["i", "j", "x", "y", "elevation"])
+        hit = tuple(t.column(c).to_numpy(zero_copy_only=False).astype(np.int32 if c in ("i", "j") else np.float64)
+                    for c in ("i", "j", "x", "y", "elevation"))
         if len(_TILE_CACHE) > 4096:
             _TILE_CACHE.clear()
         _TILE_CACHE[key] = hit
@@ -237,7 +241,7 @@ NEIGHBOUR_SCHEMA = T.StructType([
 def _tile_result(pdf: pd.DataFrame, grid_path: str, k_max: int, mode: str) -> pd.DataFrame:
     """Neighbour statistics or kriged residuals of one tile's inside cells."""
     pdf = pdf.sort_values(["ip", "time"], kind="stable")
-    ci, cj, cx, cy = load_tile_cells(grid_path, int(pdf["tile"].iloc[0]))
+    ci, cj, cx, cy, ce = load_tile_cells(grid_path, int(pdf["tile"].iloc[0]))
     n = int(pdf["n"].iloc[0])
     k = min(k_max, n, len(pdf))
     sx = pdf["x"].to_numpy(np.float64)
@@ -250,22 +254,54 @@ def _tile_result(pdf: pd.DataFrame, grid_path: str, k_max: int, mode: str) -> pd
     vg = Spherical(float(pdf["nugget"].iloc[0]), float(pdf["psill"].iloc[0]), float(pdf["range_m"].iloc[0]))
     order = nearest_order(dist, k)
     est = solve_kriging(sx, sy, pdf["residual"].to_numpy(np.float64), cx, cy, order, vg)
+    if mode == "map":
+        fill = float(pdf["fill_elevation"].iloc[0])
+        trend = float(pdf["intercept"].iloc[0]) + float(pdf["slope"].iloc[0]) * np.where(np.isnan(ce), fill, ce)
+        return pd.DataFrame({"i": ci, "j": cj, "air_temp": trend + est})
     return pd.DataFrame({"i": ci, "j": cj, "residual": est})
 
 
-def _task(grid_path: str, k_max: int, mode: str):
-    """Grouped-map function over one round: every tile of the round in turn."""
+def _task(grid_path: str, k_max: int, mode: str, draw=None):
+    """Grouped-map function over one round: every tile of the round in turn.
+
+    In ``map`` mode the round's whole surface stays in the task and ``draw``
+    turns it into the round's one output row.
+    """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         rnd = pdf["round_end"].iloc[0]
         parts = [_tile_result(t, grid_path, k_max, mode) for _, t in pdf.groupby("tile", sort=False)]
         out = pd.concat(parts, ignore_index=True)
+        if draw is not None:
+            return draw(rnd, out)
         out.insert(0, "round_end", rnd)
         return out
 
     return run
 
 
+def round_images(candidates: DataFrame, grid_path: str, colours: list, nx: int, ny: int,
+                 k: int = NEIGHBOURS) -> DataFrame:
+    """One PNG per round, drawn in the round's kriging task from trend plus kriged residual.
+
+    ``candidates`` also carries the round's trend (slope, intercept,
+    fill_elevation). The colour scale comes from the exact median of the
+    round's surface, as :func:`linktherm.operators.maps.colour_scale` does.
+    """
+    from linktherm.operators.maps import IMAGE_SCHEMA, draw_levels, levels_of
+
+    def draw(rnd, surf: pd.DataFrame) -> pd.DataFrame:
+        z = surf["air_temp"].to_numpy(np.float64)
+        level = levels_of(z, len(colours))
+        png = draw_levels(surf["i"].to_numpy(), surf["j"].to_numpy(), level, colours, nx, ny)
+        return pd.DataFrame({"round_end": [rnd], "width": [nx], "height": [ny], "png": [png]})
+
+    cols = ["round_end", "tile", "n", "ip", "time", "x", "y", "residual", "nugget", "psill", "range_m",
+            "slope", "intercept", "fill_elevation"]
+    return candidates.select(*cols).groupBy("round_end").applyInPandas(
+        _task(grid_path, k, "map", draw), IMAGE_SCHEMA)
+
+
 def krige_cells(candidates: DataFrame, grid_path: str, k: int = NEIGHBOURS, mode: str = "krige") -> DataFrame:
     """Run the per-round task over candidate rows.
 

@@ -106,6 +106,28 @@ def _hex_rgb(colours: pd.Series) -> np.ndarray:
     return out
 
 
+def levels_of(z: np.ndarray, levels: int = COLOUR_LEVELS) -> np.ndarray:
+    """Colour level per value with the scale of :func:`colour_scale` from these values; -1 where missing."""
+    ok = np.isfinite(z)
+    out = np.full(z.shape, -1, dtype=np.int64)
+    if not ok.any():
+        return out
+    c = int(np.trunc(np.median(z[ok]) - 2))
+    vmin, vmax = c - 7, c + 7
+    out[ok] = np.clip(np.floor((z[ok] - vmin) / (vmax - vmin) * levels), 0, levels - 1).astype(np.int64)
+    return out
+
+
+def draw_levels(i: np.ndarray, j: np.ndarray, level: np.ndarray, colours: list, nx: int, ny: int) -> bytes:
+    """North-up RGBA PNG: cell (i, j) at column i, row ny - 1 - j; level -1 is transparent."""
+    rgb = _hex_rgb(pd.Series(list(colours)))
+    img = np.zeros((ny, nx, 4), dtype=np.uint8)
+    has = level >= 0
+    img[ny - 1 - j[has], i[has], :3] = rgb[level[has]]
+    img[ny - 1 - j[has], i[has], 3] = 255
+    return encode_png(img)
+
+
 IMAGE_SCHEMA = T.StructType([
     T.StructField("round_end", T.TimestampType()),
     T.StructField("width", T.IntegerType()),

@@ -86,7 +86,7 @@ class SurfacePlan:
         """Inside cells written partitioned by tile, read by the kriging tasks."""
         path = run_folder(self.spark, "grid_tiles")
         g = gridops.with_tile(self.static_grid.where(F.col("inside")), self.tile)
-        g.select("tile", "i", "j", "x", "y").repartition("tile").write.partitionBy("tile").parquet(path)
+        g.select("tile", "i", "j", "x", "y", "elevation").repartition("tile").write.partitionBy("tile").parquet(path)
         return path
 
     @cached_property
@@ -168,6 +168,22 @@ class SurfacePlan:
             rounds = self.round_sizes.join(variogram.select("round_end", "nugget", "psill", "range_m"), "round_end")
         return kr.krige_cells(self._search(rounds), self.grid_tiles_path, self.settings.neighbours)
 
+    def map_images(self) -> DataFrame:
+        """(round_end, width, height, png) per eligible round, each drawn inside its kriging task.
+
+        The kriged surface of a round never leaves the task that computes it:
+        trend, residual, median, colour levels and the image are all made
+        there, so only one small row per round is shuffled afterwards.
+        """
+        pal = params.bounded_rows(self.palette.orderBy("level"), self.settings.levels, "palette levels")
+        colours = [r["colour"] for r in pal]
+        rounds = self.round_sizes.join(self.fitted_variogram.select("round_end", "nugget", "psill", "range_m"),
+                                       "round_end")
+        rounds = rounds.join(self.linear_trend.select("round_end", "slope", "intercept"), "round_end").join(
+            self.fill, "round_end")
+        return kr.round_images(self._search(rounds), self.grid_tiles_path, colours, self.settings.nx,
+                               self.settings.ny, self.settings.neighbours)
+
     def surface(self, variogram: DataFrame | FixedVariogram | None = None) -> DataFrame:
         """Regression-kriged surface on inside cells: trend(cell elevation) + kriged residual."""
         res = self.krige_residuals(self.fitted_variogram if variogram is None else variogram)

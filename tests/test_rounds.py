@@ -64,3 +64,21 @@ def test_hourly_round_side_outputs_and_rerun(spark, tiny, scratch):
     assert again == rows
     assert job.store().read().count() == n_store
     assert len(read_rounds(spark, job.out.audit).collect()) == 1
+
+
+def test_map_drawn_in_kriging_task_equals_step_by_step(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from linktherm.plans.stations import StationPlan
+    from linktherm.plans.surface import SurfacePlan
+
+    plan = StationPlan(spark, tiny)
+    busiest = SurfacePlan(plan).linear_trend.orderBy(F.desc("rows"), "round_end").first()["round_end"]
+    one = plan.predictions.where(F.col("round_end") == F.lit(busiest))
+    surface = SurfacePlan(plan, predictions=one)
+    fast = surface.map_images().collect()
+    s = surface.surface()
+    coloured = maps.colourise(s, maps.colour_scale(s), surface.palette)
+    slow = maps.map_images(coloured, 500, 500).collect()
+    assert len(fast) == len(slow) == 1
+    assert np.array_equal(_decode_rgba(fast[0]["png"]), _decode_rgba(slow[0]["png"]))
