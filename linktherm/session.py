@@ -9,6 +9,8 @@ machine, where the caller supplies that folder.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,11 +29,9 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise WorkDirError("set spark.checkpoint.dir to a folder shared by all executors")
-        import tempfile
-        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = tempfile.mkdtemp(prefix="run-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -67,34 +67,13 @@ def local_session(checkpoint_dir: str, cores: int = 8, shuffle_partitions: int =
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per Spark context).
+    """Let Python workers run this package's functions without having it installed.
 
-    Pandas UDFs and grouped-map functions of this package are pickled by
-    reference, so executors need the package. Installed deployments already
-    have it; otherwise it is zipped into the shared work root and added with
-    ``addPyFile``, Spark's standard way of distributing Python code.
+    Functions of this package are pickled by value, with everything they refer
+    to in it, so executors need only the public libraries.
     """
-    import io
-    import os
-    import zipfile
+    from pyspark import cloudpickle
 
-    sc = spark.sparkContext
-    if getattr(sc, "_linktherm_shipped", False):
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    target = f"{run_folder(spark, 'pyfiles')}/linktherm.zip"
-    path = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in path:
-        raise WorkDirError("ship_package writes to a local or mounted work root; install the package instead")
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "wb") as fh:
-        fh.write(buf.getvalue())
-    sc.addPyFile(path)
-    sc._linktherm_shipped = True
+    import linktherm
+
+    cloudpickle.register_pickle_by_value(linktherm)
