@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linktherm.session import run_folder, ship_package
 
-SMALL_TABLE_ROWS = 200_000
+BROADCAST_ROWS = 1_000_000
 
 
 def stage(df: DataFrame, job: str) -> DataFrame:
@@ -24,6 +23,12 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_side(df: DataFrame, job: str, most: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` staged, and marked for broadcast if it has at most ``most`` rows; else Spark shuffles the join."""
+    df = stage(df, job)
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def running_totals(df: DataFrame, group: str, order: list[str], weight: str, out: str, job: str) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over the rows before this one in its group, by ``order``.
 
@@ -60,10 +65,8 @@ def running_totals(df: DataFrame, group: str, order: list[str], weight: str, out
                  .mapInPandas(add_up, schema), job)
     parts = rows.groupBy(group, "_part").agg(F.sum(weight).alias("_sum"))
     ahead = F.sum("_sum").over(Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    parts = stage(parts.select(F.col(group).alias("_group"), F.col("_part").alias("_of"),
-                               F.coalesce(ahead, F.lit(0)).alias("_ahead")), job)
-    if parts.count() <= SMALL_TABLE_ROWS:
-        parts = F.broadcast(parts)
+    parts = small_side(parts.select(F.col(group).alias("_group"), F.col("_part").alias("_of"),
+                                    F.coalesce(ahead, F.lit(0)).alias("_ahead")), job)
     joined = rows.join(parts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_of")))
     return joined.select(*names, (F.col("_within") + F.col("_ahead")).alias(out))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linktherm.llm.distributed import running_totals, stage
+from linktherm.llm.distributed import running_totals, small_side, stage
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
@@ -99,5 +99,5 @@ def mixed_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
     times = rows.select(F.col("doc_id").alias("_id"), F.greatest(
         F.lit(0), F.ceil(goal / F.col("source_size"))).cast("int").alias("_times")).where("_times > 0")
     times = times.groupBy("_id").agg(F.max("_times").alias("_times"))
-    joined = docs.join(times, F.col("doc_id") == F.col("_id"))
+    joined = docs.join(small_side(times, "mixing"), F.col("doc_id") == F.col("_id"))
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)

@@ -7,10 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linktherm.llm import mixing, packing, sharding, vector_search
+from linktherm.llm import (
+    fingerprints, jaccard_join, line_dedup, mixing, packing, personal_data, quality, sharding, url_filter, vector_search,
+)
 from linktherm.llm.distributed import read_table
 
 SHARDS = 8
+URL_RULES = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "example.com", "/en/"),
+             url_filter.Rule("allow", "www.example.com", "/en/"), url_filter.Rule("block", "net", "/es/"),
+             url_filter.Rule("block", "net", "/fr/")]
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -39,3 +44,34 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix with source weights 5, 2, 1 takes from each document."""
     return mixing.taken_words(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingle sets at least 80% alike, directly or by steps."""
+    return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of documents and of edited copies, with how alike they are."""
+    return fingerprints.compare_with_edit(read_table(spark, folder, "documents"))
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that the quality model selects, with their expected grade."""
+    return quality.good_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return url_filter.judge(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents after deletion of passages of 50 words or more that stand in an earlier place."""
+    return line_dedup.delete_repeated_runs(read_table(spark, folder, "documents")).select("doc_id", "text", "deleted_lines")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold email and IP addresses, card and phone numbers."""
+    docs = read_table(spark, folder, "documents")
+    return personal_data.find(docs, personal_data.train(docs))
