@@ -68,8 +68,8 @@ def _bucket(key: Column, bounds: list[int]) -> Column:
 def with_next(docs: DataFrame) -> DataFrame:
     """Each document (doc_id, text, found) with the next one's text and anchors, by descending doc_id, in a circle.
 
-    Documents lie in buckets of neighbouring ids. Texts are shuffled once; only the first document of each bucket is
-    sent to the bucket before.
+    Documents lie in buckets of neighbouring ids. Texts are shuffled once, and the first document of each bucket
+    also goes to the bucket before, as a guest behind its last.
     """
     n = docs.select("doc_id").count()
     count = min(MOST_BUCKETS, max(1, n // BUCKET_ROWS))
@@ -83,14 +83,13 @@ def with_next(docs: DataFrame) -> DataFrame:
     before = heads.assign(bucket=heads["bucket"].to_numpy()[[*range(1, len(heads)), 0]] if len(heads) else [])
     heads = docs.sparkSession.createDataFrame(
         list(zip(before["bucket"].tolist(), before["head"].tolist())), "of int, head long")
-    heads = docs.join(F.broadcast(heads), F.col("doc_id") == F.col("head")).select(
-        F.col("of"), F.col("text").alias("head_text")).dropDuplicates(["of"])
-    docs = docs.withColumn("found", anchors(F.col("text")))
-    order = Window.partitionBy("bucket").orderBy(F.desc("doc_id"), F.xxhash64("text"))
-    docs = docs.withColumn("next", F.lead(F.struct("text", "found")).over(order))
-    joined = docs.join(heads, F.when(F.col("next").isNull(), F.col("bucket")) == F.col("of"), "left")
-    return joined.select("doc_id", "text", "found", F.coalesce("next.text", "head_text").alias("next_text"),
-                         F.coalesce("next.found", anchors(F.col("head_text"))).alias("next_found"))
+    guests = docs.join(F.broadcast(heads), F.col("doc_id") == F.col("head")).select(
+        "doc_id", "text", F.col("of").alias("bucket"), F.lit(1).alias("guest"))
+    rows = docs.select("doc_id", "text", "bucket", F.lit(0).alias("guest")).unionByName(guests)
+    order = Window.partitionBy("bucket").orderBy("guest", F.desc("doc_id"), F.xxhash64("text"))
+    rows = rows.withColumn("found", anchors(F.col("text"))).withColumn("next", F.lead(F.struct("text", "found")).over(order))
+    return rows.where("guest = 0").select("doc_id", "text", "found", F.col("next.text").alias("next_text"),
+                                          F.col("next.found").alias("next_found"))
 
 
 def compare_with_edit(docs: DataFrame) -> DataFrame:
