@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BINS = 6
+PAIR_PARTS = 8  # tasks among which the location pairs of one round are dealt
 
 
 def location_moments(residuals: DataFrame) -> DataFrame:
@@ -39,8 +40,10 @@ def pair_sums(residuals: DataFrame) -> DataFrame:
     loc = location_moments(residuals)
     a = loc.select("round_end", *[F.col(c).alias(c + "_a") for c in ("x", "y", "n", "s", "q")])
     b = loc.select("round_end", *[F.col(c).alias(c + "_b") for c in ("x", "y", "n", "s", "q")])
+    a = a.withColumn("part", F.pmod(F.xxhash64("x_a", "y_a"), F.lit(PAIR_PARTS)))
+    b = b.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PAIR_PARTS - 1).cast("long"))))
     before = (F.col("x_a") < F.col("x_b")) | ((F.col("x_a") == F.col("x_b")) & (F.col("y_a") < F.col("y_b")))
-    between = a.join(b, "round_end").where(before).select(
+    between = a.join(b, ["round_end", "part"]).where(before).select(
         "round_end",
         F.sqrt((F.col("x_a") - F.col("x_b")) ** 2 + (F.col("y_a") - F.col("y_b")) ** 2).alias("d"),
         (F.col("n_a") * F.col("n_b")).alias("pairs"),
@@ -106,8 +109,8 @@ def fit_spherical(lag: np.ndarray, gamma: np.ndarray, grid: int = 400, iters: in
     Bounds: 0 <= psill <= 10 max(gamma), 0 <= range <= max(lag), 0 <= nugget <= max(gamma).
     For every trial range of a grid the model is linear in (psill, nugget);
     all trial ranges are solved at once by iteratively reweighted least
-    squares (closed-form 2 x 2 normal equations, clipped to the bounds), and
-    the best range is refined on a finer grid around it.
+    squares (closed-form 2 x 2 normal equations, with each bound as its own
+    case), and the best range is refined on a finer grid around it.
     """
     lag = np.asarray(lag, float)
     gamma = np.asarray(gamma, float)
@@ -128,9 +131,20 @@ def fit_spherical(lag: np.ndarray, gamma: np.ndarray, grid: int = 400, iters: in
             sy, sxy = (w * gamma).sum(1), (w * x * gamma).sum(1)
             det = sw * sxx - sx * sx
             safe = np.where(np.abs(det) > 1e-300, det, np.inf)
-            s_new = np.clip((sw * sxy - sx * sy) / safe, 0.0, 10 * gmax)
-            # the nugget's normal equation given the (possibly clipped) psill
-            c_new = np.clip((sy - s_new * sx) / sw, 0.0, gmax)
+            # the minimum within the bounds is the free solution if it lies inside, else the best on an edge
+            s_free = (sw * sxy - sx * sy) / safe
+            c_free = (sy - s_free * sx) / sw
+            inside = (s_free >= 0) & (s_free <= 10 * gmax) & (c_free >= 0) & (c_free <= gmax)
+            edges_s = [np.zeros_like(sw), np.full_like(sw, 10 * gmax),
+                       np.clip(sxy / np.maximum(sxx, 1e-300), 0.0, 10 * gmax),
+                       np.clip((sxy - gmax * sx) / np.maximum(sxx, 1e-300), 0.0, 10 * gmax)]
+            edges_c = [np.clip(sy / sw, 0.0, gmax), np.clip((sy - 10 * gmax * sx) / sw, 0.0, gmax),
+                       np.zeros_like(sw), np.full_like(sw, gmax)]
+            edge_s, edge_c = np.stack(edges_s), np.stack(edges_c)
+            cost = edge_s ** 2 * sxx + edge_c ** 2 * sw + 2 * edge_s * edge_c * sx - 2 * edge_s * sxy - 2 * edge_c * sy
+            best = cost.argmin(axis=0), np.arange(sw.size)
+            s_new = np.where(inside, s_free, edge_s[best])
+            c_new = np.where(inside, c_free, edge_c[best])
             done = np.allclose(s_new, s, atol=1e-13) and np.allclose(c_new, c, atol=1e-13)
             s, c = s_new, c_new
             if done:

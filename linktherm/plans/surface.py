@@ -19,8 +19,8 @@ from linktherm.operators import points as pts
 from linktherm.operators import region as reg
 from linktherm.operators import trend as tr
 from linktherm.operators import variogram as vgm
-from linktherm.plans.stations import StationPlan
-from linktherm.session import run_folder
+from linktherm.plans.stations import PREDICTION_COLUMNS, StationPlan
+from linktherm.session import run_folder, stage
 from linktherm.settings import FixedVariogram
 from linktherm.sources import params
 
@@ -48,11 +48,14 @@ class SurfacePlan:
 
     @cached_property
     def scored(self) -> DataFrame:
-        """Prediction rows with projected position and clamped elevation of their station."""
-        if self._predictions is None:
-            return self.st.scored_rows
+        """Prediction rows with projected position and clamped elevation of their station.
+
+        Trend, variogram, search and kriging all start from this small table, so it is written once.
+        """
         cat = self.st.located_catalog.select("ip", "x", "y", "elevation_clamped")
-        return self._predictions.join(cat, "ip")
+        rows = self.st.scored_rows.select(*PREDICTION_COLUMNS, "x", "y", "elevation_clamped") \
+            if self._predictions is None else self._predictions.join(cat, "ip")
+        return stage(rows, "station_rows")
 
     # -- region and grid ---------------------------------------------------------
     @cached_property
@@ -96,7 +99,7 @@ class SurfacePlan:
     # -- station inputs and trend -----------------------------------------------------
     @cached_property
     def eligible(self) -> DataFrame:
-        return pts.eligible_rounds(self.st.predictions if self._predictions is None else self._predictions)
+        return pts.eligible_rounds(self.scored)
 
     @cached_property
     def trend_inputs(self) -> DataFrame:
@@ -112,7 +115,7 @@ class SurfacePlan:
 
     @cached_property
     def residuals(self) -> DataFrame:
-        return tr.trend_residuals(self.trend_inputs, self.linear_trend)
+        return stage(tr.trend_residuals(self.trend_inputs, self.linear_trend), "residuals")
 
     @cached_property
     def trend_surface(self) -> DataFrame:
@@ -126,8 +129,8 @@ class SurfacePlan:
 
     @cached_property
     def fitted_variogram(self) -> DataFrame:
-        """Spherical fit per round; rounds above 20,000 station rows fit a seeded sample of pairs."""
-        return vgm.fit_variogram(vgm.sampled_variogram(self.residuals))
+        """Spherical fit per round to its empirical variogram."""
+        return stage(vgm.fit_variogram(self.empirical_variogram), "variogram")
 
     # -- kriging -----------------------------------------------------------------------
     def _search(self, rounds: DataFrame) -> DataFrame:
@@ -190,7 +193,7 @@ class SurfacePlan:
         g = self.static_grid.select("i", "j", "lon", "lat", "elevation")
         rounds = self.linear_trend.join(self.fill, "round_end").select("round_end", "slope", "intercept",
                                                                         "fill_elevation")
-        s = res.join(F.broadcast(g), ["i", "j"]).join(rounds, "round_end")
+        s = res.join(g, ["i", "j"]).join(rounds, "round_end")
         e = F.coalesce(F.col("elevation").cast("double"), F.col("fill_elevation"))
         trend = F.col("intercept") + F.col("slope") * e
         return s.select("round_end", "i", "j", "lon", "lat", trend.alias("trend"), "residual",

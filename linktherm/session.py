@@ -13,7 +13,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class WorkDirError(RuntimeError):
@@ -42,6 +42,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/linktherm/{job}/{uuid.uuid4().hex}"
 
 
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet in the session's shared folder and read it back.
+
+    This cuts the lineage: a lost executor costs only the running stage, and
+    later steps see one fixed set of rows.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(checkpoint_dir: str, cores: int = 8, shuffle_partitions: int = 8,
                   app: str = "linktherm") -> SparkSession:
     """A local session for single-machine runs: UTC, AQE on, UI off."""
