@@ -6,23 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linktherm.session import run_folder, ship_package
+from linktherm.session import ship_package, stage
 
 BROADCAST_ROWS = 1_000_000
 
 
-def stage(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` as Parquet in the session's shared folder and read it back.
-
-    This cuts the lineage: a lost executor costs only the running stage, and
-    later steps see one fixed set of rows.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, job)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def small_side(df: DataFrame, job: str, most: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` staged, and marked for broadcast if it has at most ``most`` rows; else Spark shuffles the join."""
     df = stage(df, job)

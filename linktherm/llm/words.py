@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C13  # = 3 mod 8, so that swapped bytes keep different hashes
 _MASK = (1 << 64) - 1
@@ -35,9 +35,10 @@ class WordHasher:
         self.values = mix(codes + np.uint64(0x1234567))
         self.space = np.zeros(256, dtype=bool)
         self.space[[9, 10, 11, 12, 13, 32]] = True
-        self._grow(SLICE_BYTES * 2)
+        self._grow(SLICE_BYTES)
 
     def _grow(self, size: int) -> None:
+        size += size // 8
         inverse = pow(_BASE, -1, 1 << 64)
         self.power = np.full(size, _BASE, dtype=np.uint64)
         self.power[0] = 1
