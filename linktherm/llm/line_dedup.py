@@ -80,12 +80,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line")).drop("island")
 
 
-def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with later copies of repeated line runs deleted from ``text``, and ``deleted_lines`` added.
-
-    Every row stays, with an empty text if all its lines are copies; null and empty texts are unchanged. Rows that
-    repeat both doc_id and text are treated as one document and get the same text.
-    """
+def _cleaned(docs: DataFrame, min_words: int) -> DataFrame:
+    """``docs`` with the new text and ``_deleted_lines``."""
     runs = small_side(repeated_runs(docs, min_words).groupBy(
         F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(
         F.collect_list(F.struct("first_line", "last_line")).alias("_runs")), "line_dedup")
@@ -96,10 +92,19 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
         runs, (F.col("doc_id") == F.col("_doc")) & (F.col("_text") == F.col("_hash")), "left")
     text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-                         F.coalesce(deleted, F.lit(0)).alias("deleted_lines"))
+                         F.coalesce(deleted, F.lit(0)).alias("_deleted_lines"))
+
+
+def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` with later copies of repeated line runs deleted from ``text``, and ``deleted_lines`` set to their number.
+
+    Every row stays, with an empty text if all its lines are copies; null and empty texts are unchanged. Rows that
+    repeat both doc_id and text are treated as one document and get the same text.
+    """
+    return _cleaned(docs, min_words).withColumn("deleted_lines", F.col("_deleted_lines")).drop("_deleted_lines")
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated runs deleted, and without the documents that held nothing else."""
-    cleaned = delete_repeated_runs(docs, min_words)
-    return cleaned.where((F.col("deleted_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+    words_left = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return _cleaned(docs, min_words).where((F.col("_deleted_lines") == 0) | words_left).drop("_deleted_lines")

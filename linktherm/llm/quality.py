@@ -125,7 +125,7 @@ def train(docs: DataFrame, ratings: DataFrame, most: int = TRAINING_DOCS) -> Ord
         return pa.RecordBatch.from_arrays([pa.array(grades, pa.int32()), pa.array([f.tobytes() for f in features], pa.binary())],
                                           names=["grade", "features"])
 
-    sample = docs.join(F.broadcast(rated), "doc_id").select(F.col("grade").cast("int"), "text").mapInArrow(
+    sample = docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id").select(F.col("grade").cast("int"), "text").mapInArrow(
         read, "grade int, features binary").toPandas()
     lists = [np.frombuffer(f, dtype=np.int32) for f in sample["features"]]
     features = np.concatenate(lists) if lists else np.empty(0, np.int32)
