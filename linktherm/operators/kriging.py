@@ -13,15 +13,13 @@ the rows of the (2q + 1)^2 buckets with q = ceil(R / S_l), R = 2 sqrt(2) S_l
 (round, level, bucket); the top level always covers every station, so rounds
 with fewer than k rows use them all.
 
-Kriging (one grouped-map call per round)
-----------------------------------------
-A call receives the candidate rows of every tile of its round and, tile by
-tile, reads the tile's inside cells from the static grid table written once
-per job. For each cell
-it takes the k = min(K, n) nearest rows, ties broken by (distance, ip, time).
+Kriging (one grouped-map call per round and block of tiles)
+-----------------------------------------------------------
+The inside cells of all tiles are broadcast once per job; the settings bound
+their number. A call receives the candidate rows of its tiles. For each cell it
+takes the k = min(K, n) nearest rows, ties broken by (distance, ip, time).
 Cells that share a neighbour set share the kriging matrix, so each distinct
-set is solved once (all sets of a tile in one stacked LAPACK call); a
-singular matrix takes the minimum-norm least-squares solution.
+set is solved once; a singular matrix takes the minimum-norm solution.
 """
 
 from __future__ import annotations
@@ -38,24 +36,31 @@ from pyspark.sql import types as T
 from linktherm.settings import NEIGHBOURS
 
 SQRT8 = 2 * math.sqrt(2)
+ROUND_BLOCKS = 8  # tasks over which one round's tiles are spread
+DISTANCES = 4_000_000  # cell-to-station distances held at a time
+
+
+#: Rise of each variogram model from 0 to 1 over h = distance / range.
+SHAPES = {
+    "spherical": lambda h: 1.5 * np.minimum(h, 1.0) - 0.5 * np.minimum(h, 1.0) ** 3,
+    "exponential": lambda h: 1 - np.exp(-3 * h),
+    "gaussian": lambda h: 1 - np.exp(-(7 * h / 4) ** 2),
+}
 
 
 @dataclass(frozen=True)
-class Spherical:
+class Variogram:
+    """gamma(d) = nugget + psill * shape(d / range); without a range it is nugget + psill throughout."""
+
     nugget: float
     psill: float
     range_m: float
+    model: str = "spherical"
 
     def gamma(self, d: np.ndarray) -> np.ndarray:
-        return spherical_gamma(d, self.nugget, self.psill, self.range_m)
-
-
-def spherical_gamma(d: np.ndarray, nugget, psill, range_m) -> np.ndarray:
-    """Spherical semivariance: c + s (1.5 d/r - 0.5 (d/r)^3) up to r, then c + s."""
-    if range_m <= 0:
-        return np.full_like(d, nugget + psill, dtype=np.float64)
-    h = np.minimum(d / range_m, 1.0)
-    return nugget + psill * (1.5 * h - 0.5 * h ** 3)
+        if self.range_m <= 0:
+            return np.full_like(d, self.nugget + self.psill, dtype=np.float64)
+        return self.nugget + self.psill * SHAPES[self.model](d / self.range_m)
 
 
 def search_levels(s0: float, extent: float) -> int:
@@ -79,6 +84,9 @@ def neighbour_candidates(stations: DataFrame, round_tiles: DataFrame, k: int, s0
     tile, cx, cy, h, n (station rows of the round). Returns the station rows
     with round_end and tile attached.
     """
+    # the rows fan out below, from tables so small that they lie in one partition
+    parts = 2 * stations.sparkSession.sparkContext.defaultParallelism
+    round_tiles = round_tiles.repartition(parts, "round_end", "tile")
     st = _bucketed(stations, s0, levels)
     counts = st.groupBy("round_end", "lv", "bx", "by").agg(F.count(F.lit(1)).alias("cnt"))
     off = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
@@ -94,7 +102,7 @@ def neighbour_candidates(stations: DataFrame, round_tiles: DataFrame, k: int, s0
         F.sum("cnt").alias("cnt"))
     level = found.where(F.col("cnt") >= F.least(F.col("n"), F.lit(k))).groupBy("round_end", "tile").agg(
         F.min("lv").alias("lv"))
-    rt = round_tiles.join(level, ["round_end", "tile"])
+    rt = round_tiles.join(level, ["round_end", "tile"]).repartition(parts, "round_end", "tile")
     size = F.lit(s0) * F.pow(F.lit(2.0), F.col("lv"))
     rt = rt.withColumns({"_R": size * SQRT8 + 2 * F.col("h")})
     rt = rt.withColumn("_q", F.ceil(F.col("_R") / size).cast("int"))
@@ -112,27 +120,6 @@ def neighbour_candidates(stations: DataFrame, round_tiles: DataFrame, k: int, s0
 
 # -- task side ----------------------------------------------------------------------
 
-_TILE_CACHE: dict = {}
-
-
-def load_tile_cells(grid_path: str, tile: int) -> tuple[np.ndarray, ...]:
-    """Inside cells (i, j, x, y, elevation) of one tile from the static grid table, cached per worker.
-
-    A missing elevation is NaN.
-    """
-    key = (grid_path, int(tile))
-    hit = _TILE_CACHE.get(key)
-    if hit is None:
-        import pyarrow.parquet as pq
-        t = pq.read_table(f"{grid_path}/tile={int(tile)}", columns=["i", "j", "x", "y", "elevation"])
-        hit = tuple(t.column(c).to_numpy(zero_copy_only=False).astype(np.int32 if c in ("i", "j") else np.float64)
-                    for c in ("i", "j", "x", "y", "elevation"))
-        if len(_TILE_CACHE) > 4096:
-            _TILE_CACHE.clear()
-        _TILE_CACHE[key] = hit
-    return hit
-
-
 def nearest_order(dist: np.ndarray, k: int) -> np.ndarray:
     """Column indices of the k nearest columns per row, ties broken by column order.
 
@@ -176,15 +163,14 @@ def distinct_rows(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def solve_kriging(sx: np.ndarray, sy: np.ndarray, values: np.ndarray, cx: np.ndarray, cy: np.ndarray,
-                  neighbours: np.ndarray, vg: Spherical) -> np.ndarray:
+                  neighbours: np.ndarray, vg: Variogram) -> np.ndarray:
     """Ordinary kriging estimates at cells (cx, cy) from their neighbour index sets.
 
     ``neighbours`` is (cells, k). The kriging matrix A = [G 1; 1' 0] is
     symmetric, so a cell's estimate v' w with A w = [g0; 1] equals z' [g0; 1]
     with A z = [v; 0]: one solve per distinct neighbour set, whatever the
-    number of its cells. All sets are solved in one stacked call; a singular
-    matrix takes the minimum-norm least-squares solution (the pseudo-inverse
-    of a symmetric matrix is symmetric, so the same identity holds).
+    number of its cells. All sets are solved in one stacked call; what is still
+    singular takes the pseudo-inverse, which gives the minimum-norm solution.
     """
     m, k = neighbours.shape
     sets = np.sort(neighbours, axis=1)
@@ -199,20 +185,26 @@ def solve_kriging(sx: np.ndarray, sy: np.ndarray, values: np.ndarray, cx: np.nda
     a[:, k, k] = 0.0
     y = np.zeros((u, k + 1))
     y[:, :k] = values[uniq]
+    # Without a nugget, rows at one place have equal equations. Of the solutions the one with the least norm gives them
+    # equal weights, so each later row's equation becomes "my weight is the first one's", with 0 on the right side.
+    first = (d == 0).argmax(axis=2)
+    repeat = (first < diag) & (vg.gamma(np.zeros(1))[0] <= 0)
+    full = a
+    if repeat.any():
+        a = a.copy()
+        of, row = np.nonzero(repeat)
+        a[of, row] = 0.0
+        a[of, row, row] = 1.0
+        a[of, row, first[of, row]] = -1.0
     try:
-        z = np.linalg.solve(a, y[:, :, None])[:, :, 0]
-        bad = ~np.isfinite(z).all(axis=1) | (np.abs(z).max(axis=1) > 1e12)
+        z = np.linalg.solve(a.transpose(0, 2, 1), y[:, :, None])[:, :, 0]
+        z[:, :k][repeat] = 0.0
     except np.linalg.LinAlgError:
-        z = np.zeros_like(y)
-        bad = np.ones(u, dtype=bool)
-    for t in np.nonzero(bad)[0]:
-        try:
-            z[t] = np.linalg.solve(a[t], y[t])
-            ok = np.isfinite(z[t]).all() and np.abs(z[t]).max() <= 1e12
-        except np.linalg.LinAlgError:
-            ok = False
-        if not ok:
-            z[t] = np.linalg.lstsq(a[t], y[t], rcond=None)[0]
+        z = np.full_like(y, np.nan)
+    bad = ~np.isfinite(z).all(axis=1) | (np.abs(z).max(axis=1) > 1e12)
+    if bad.any():
+        inverse = np.linalg.pinv(full[bad], rcond=(k + 1) * np.finfo(float).eps, hermitian=True)
+        z[bad] = (inverse @ y[bad, :, None])[:, :, 0]
     st = uniq[inv]
     d0 = np.hypot(cx[:, None] - sx[st], cy[:, None] - sy[st])
     g0 = vg.gamma(d0)
@@ -238,81 +230,81 @@ NEIGHBOUR_SCHEMA = T.StructType([
 ])
 
 
-def _tile_result(pdf: pd.DataFrame, grid_path: str, k_max: int, mode: str) -> pd.DataFrame:
-    """Neighbour statistics or kriged residuals of one tile's inside cells."""
+def _tile_result(pdf: pd.DataFrame, cells: tuple[np.ndarray, ...], k_max: int, mode: str, model: str) -> pd.DataFrame:
+    """Neighbour statistics or kriged residuals of one tile's inside cells, a bounded number of distances at a time."""
     pdf = pdf.sort_values(["ip", "time"], kind="stable")
-    ci, cj, cx, cy, ce = load_tile_cells(grid_path, int(pdf["tile"].iloc[0]))
     n = int(pdf["n"].iloc[0])
     k = min(k_max, n, len(pdf))
-    sx = pdf["x"].to_numpy(np.float64)
-    sy = pdf["y"].to_numpy(np.float64)
-    dist = np.hypot(cx[:, None] - sx[None, :], cy[:, None] - sy[None, :])
-    if mode == "neighbours":
-        part = np.partition(dist, k - 1, axis=1) if k < dist.shape[1] else np.sort(dist, axis=1)
-        return pd.DataFrame({"i": ci, "j": cj, "neighbours": np.full(ci.size, k, dtype=np.int32),
-                             "d1": dist.min(axis=1), "dk": part[:, k - 1]})
-    vg = Spherical(float(pdf["nugget"].iloc[0]), float(pdf["psill"].iloc[0]), float(pdf["range_m"].iloc[0]))
-    order = nearest_order(dist, k)
-    est = solve_kriging(sx, sy, pdf["residual"].to_numpy(np.float64), cx, cy, order, vg)
-    if mode == "map":
-        fill = float(pdf["fill_elevation"].iloc[0])
-        trend = float(pdf["intercept"].iloc[0]) + float(pdf["slope"].iloc[0]) * np.where(np.isnan(ce), fill, ce)
-        return pd.DataFrame({"i": ci, "j": cj, "air_temp": trend + est})
-    return pd.DataFrame({"i": ci, "j": cj, "residual": est})
-
-
-def _task(grid_path: str, k_max: int, mode: str, draw=None):
-    """Grouped-map function over one round: every tile of the round in turn.
-
-    In ``map`` mode the round's whole surface stays in the task and ``draw``
-    turns it into the round's one output row.
-    """
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        rnd = pdf["round_end"].iloc[0]
-        parts = [_tile_result(t, grid_path, k_max, mode) for _, t in pdf.groupby("tile", sort=False)]
-        out = pd.concat(parts, ignore_index=True)
-        if draw is not None:
-            return draw(rnd, out)
-        out.insert(0, "round_end", rnd)
-        return out
-
-    return run
-
-
-def round_images(candidates: DataFrame, grid_path: str, colours: list, nx: int, ny: int,
-                 k: int = NEIGHBOURS) -> DataFrame:
-    """One PNG per round, drawn in the round's kriging task from trend plus kriged residual.
+    sx, sy = pdf["x"].to_numpy(np.float64), pdf["y"].to_numpy(np.float64)
+    step = max(1, DISTANCES // len(pdf))
+    parts = []
+    for at in range(0, cells[0].size, step):
+        ci, cj, cx, cy, ce = (c[at:at + step] for c in cells)
+        dist = np.hypot(cx[:, None] - sx[None, :], cy[:, None] - sy[None, :])
+        if mode == "neighbours":
+            kth = np.partition(dist, k - 1, axis=1)[:, k - 1]
+            parts.append(pd.DataFrame({"i": ci, "j": cj, "neighbours": np.full(ci.size, k, dtype=np.int32),
+                                       "d1": dist.min(axis=1), "dk": kth}))
+            continue
+        first = pdf.iloc[0]
+        vg = Variogram(float(first["nugget"]), float(first["psill"]), float(first["range_m"]), model)
+        est = solve_kriging(sx, sy, pdf["residual"].to_numpy(np.float64), cx, cy, nearest_order(dist, k), vg)
+        if mode == "map":
+            elevation = np.where(np.isnan(ce), float(first["fill_elevation"]), ce)
+            est = float(first["intercept"]) + float(first["slope"]) * elevation + est
+        parts.append(pd.DataFrame({"i": ci, "j": cj, "value": est}))
+    return pd.concat(parts, ignore_index=True)
+
+
+def _blocks(candidates: DataFrame, *more: str):
+    """Candidate rows grouped by round and by block of tiles, so that one round is spread over several tasks."""
+    columns = ["round_end", "tile", "n", "ip", "time", "x", "y", *more]
+    block = F.pmod(F.xxhash64("tile"), F.lit(ROUND_BLOCKS)).alias("block")
+    return candidates.select(*columns, block).groupBy("round_end", "block")
+
+
+def round_images(candidates: DataFrame, cells, colours: list, nx: int, ny: int, k: int = NEIGHBOURS,
+                 model: str = "spherical") -> DataFrame:
+    """One PNG per round from trend plus kriged residual.
 
     ``candidates`` also carries the round's trend (slope, intercept,
-    fill_elevation). The colour scale comes from the exact median of the
-    round's surface, as :func:`linktherm.operators.maps.colour_scale` does.
+    fill_elevation). Blocks of tiles are kriged in tasks of their own and meet
+    as packed arrays, nx * ny cells a round at most, where the image is drawn.
+    The colour scale comes from the exact median of the round's surface, as
+    :func:`linktherm.operators.maps.colour_scale` does.
     """
     from linktherm.operators.maps import IMAGE_SCHEMA, draw_levels, levels_of
 
-    def draw(rnd, surf: pd.DataFrame) -> pd.DataFrame:
-        z = surf["air_temp"].to_numpy(np.float64)
-        level = levels_of(z, len(colours))
-        png = draw_levels(surf["i"].to_numpy(), surf["j"].to_numpy(), level, colours, nx, ny)
-        return pd.DataFrame({"round_end": [rnd], "width": [nx], "height": [ny], "png": [png]})
+    def krige(pdf: pd.DataFrame) -> pd.DataFrame:
+        found = pd.concat([_tile_result(t, cells.value[tile], k, "map", model) for tile, t in pdf.groupby("tile")])
+        return pd.DataFrame({"round_end": [pdf["round_end"].iloc[0]], "i": [found["i"].to_numpy(np.int32).tobytes()],
+                             "j": [found["j"].to_numpy(np.int32).tobytes()], "value": [found["value"].to_numpy().tobytes()]})
+
+    def draw(pdf: pd.DataFrame) -> pd.DataFrame:
+        i, j = (np.frombuffer(b"".join(pdf[c]), dtype=np.int32) for c in ("i", "j"))
+        level = levels_of(np.frombuffer(b"".join(pdf["value"]), dtype=np.float64), len(colours))
+        return pd.DataFrame({"round_end": [pdf["round_end"].iloc[0]], "width": [nx], "height": [ny],
+                             "png": [draw_levels(i, j, level, colours, nx, ny)]})
 
-    cols = ["round_end", "tile", "n", "ip", "time", "x", "y", "residual", "nugget", "psill", "range_m",
-            "slope", "intercept", "fill_elevation"]
-    return candidates.select(*cols).groupBy("round_end").applyInPandas(
-        _task(grid_path, k, "map", draw), IMAGE_SCHEMA)
+    kriged = _blocks(candidates, "residual", "nugget", "psill", "range_m", "slope", "intercept", "fill_elevation") \
+        .applyInPandas(krige, "round_end timestamp, i binary, j binary, value binary")
+    return kriged.groupBy("round_end").applyInPandas(draw, IMAGE_SCHEMA)
 
 
-def krige_cells(candidates: DataFrame, grid_path: str, k: int = NEIGHBOURS, mode: str = "krige") -> DataFrame:
-    """Run the per-round task over candidate rows.
+def krige_cells(candidates: DataFrame, cells, k: int = NEIGHBOURS, mode: str = "krige",
+                model: str = "spherical") -> DataFrame:
+    """Kriged residuals (or, with mode ``neighbours``, neighbour statistics) of every inside cell and round.
 
     ``candidates`` carries round_end, tile, n, ip, time, x, y, residual and
-    the variogram (nugget, psill, range_m) of its round. One group is one
-    round: its size is bounded by the fixed grid (cells) and by the
-    candidate rows of its tiles, and one task per round keeps the number of
-    Python round trips proportional to rounds, not rounds times tiles.
+    the variogram (nugget, psill, range_m) of its round; ``cells`` is the
+    broadcast grid, {tile: (i, j, x, y, elevation)}.
     """
-    schema = NEIGHBOUR_SCHEMA if mode == "neighbours" else KRIGE_SCHEMA
-    cols = ["round_end", "tile", "n", "ip", "time", "x", "y"]
-    if mode != "neighbours":
-        cols += ["residual", "nugget", "psill", "range_m"]
-    return candidates.select(*cols).groupBy("round_end").applyInPandas(_task(grid_path, k, mode), schema)
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = pd.concat([_tile_result(t, cells.value[tile], k, mode, model) for tile, t in pdf.groupby("tile")],
+                        ignore_index=True).rename(columns={"value": "residual"})
+        out.insert(0, "round_end", pdf["round_end"].iloc[0])
+        return out
+
+    if mode == "neighbours":
+        return _blocks(candidates).applyInPandas(run, NEIGHBOUR_SCHEMA)
+    return _blocks(candidates, "residual", "nugget", "psill", "range_m").applyInPandas(run, KRIGE_SCHEMA)

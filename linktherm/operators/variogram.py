@@ -1,4 +1,4 @@
-"""Empirical variogram of trend residuals and its spherical fit.
+"""Empirical variogram of trend residuals and the model fitted to it.
 
 Station rows are first reduced to one row per (round, location) with the
 count, sum and sum of squares of the residuals. The binned means over all row
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linktherm.operators.kriging import SHAPES
+
 BINS = 6
 PAIR_PARTS = 8  # tasks among which the location pairs of one round are dealt
 
@@ -103,75 +105,82 @@ FIT_SCHEMA = T.StructType([
 ])
 
 
-def fit_spherical(lag: np.ndarray, gamma: np.ndarray, grid: int = 400, iters: int = 30) -> tuple:
-    """Bounded robust fit of (psill, range, nugget) with soft-L1 loss.
+def fit_curve(lag: np.ndarray, gamma: np.ndarray, model: str = "spherical", grid: int = 120, steps: int = 300) -> tuple:
+    """Bounded robust fit with soft-L1 loss: (psill, range, nugget, loss).
 
-    Bounds: 0 <= psill <= 10 max(gamma), 0 <= range <= max(lag), 0 <= nugget <= max(gamma).
-    For every trial range of a grid the model is linear in (psill, nugget);
-    all trial ranges are solved at once by iteratively reweighted least
-    squares (closed-form 2 x 2 normal equations, with each bound as its own
-    case), and the best range is refined on a finer grid around it.
+    Bounds: 0 <= psill <= 10 max(gamma), 0 < range <= max(lag), 0 <= nugget <= max(gamma).
+    For a given range the model is linear in (psill, nugget), so these are found by iteratively reweighted least
+    squares over the bounded rectangle, for many ranges at once. The best ranges of a grid are then refined. Where
+    several sets reach the least loss, the range nearest a quarter of the largest lag is taken, then the least psill.
     """
-    lag = np.asarray(lag, float)
-    gamma = np.asarray(gamma, float)
-    gmax = float(gamma.max()) if gamma.size else 0.0
-    lmax = float(lag.max()) if lag.size else 0.0
-    if gamma.size == 0 or gmax <= 0 or lmax <= 0:
-        return 0.0, lmax, max(gmax, 0.0), 0.0
+    lag, gamma = np.asarray(lag, float), np.asarray(gamma, float)
+    top, reach = (float(v.max()) if v.size else 0.0 for v in (gamma, lag))
+    if reach <= 0:
+        return 0.0, 0.0, float(gamma.mean()) if gamma.size else 0.0, 0.0
 
     def solve(ranges: np.ndarray):
-        x = 1.5 * np.minimum(lag[None, :] / ranges[:, None], 1.0)
-        x = x - 0.5 * (x / 1.5) ** 3
-        s = np.full(ranges.size, max(gmax - gamma.min(), 0.0))
-        c = np.full(ranges.size, max(gamma.min(), 0.0))
-        for _ in range(iters):
-            res = c[:, None] + s[:, None] * x - gamma[None, :]
-            w = 1.0 / np.sqrt(1.0 + res ** 2)
+        x = SHAPES[model](lag[None, :] / ranges[:, None])
+        s, c = np.zeros(ranges.size), np.full(ranges.size, gamma.mean())
+        for _ in range(steps):
+            w = 1.0 / np.sqrt(1.0 + (c[:, None] + s[:, None] * x - gamma) ** 2)
             sw, sx, sxx = w.sum(1), (w * x).sum(1), (w * x * x).sum(1)
             sy, sxy = (w * gamma).sum(1), (w * x * gamma).sum(1)
             det = sw * sxx - sx * sx
-            safe = np.where(np.abs(det) > 1e-300, det, np.inf)
-            # the minimum within the bounds is the free solution if it lies inside, else the best on an edge
-            s_free = (sw * sxy - sx * sy) / safe
-            c_free = (sy - s_free * sx) / sw
-            inside = (s_free >= 0) & (s_free <= 10 * gmax) & (c_free >= 0) & (c_free <= gmax)
-            edges_s = [np.zeros_like(sw), np.full_like(sw, 10 * gmax),
-                       np.clip(sxy / np.maximum(sxx, 1e-300), 0.0, 10 * gmax),
-                       np.clip((sxy - gmax * sx) / np.maximum(sxx, 1e-300), 0.0, 10 * gmax)]
-            edges_c = [np.clip(sy / sw, 0.0, gmax), np.clip((sy - 10 * gmax * sx) / sw, 0.0, gmax),
-                       np.zeros_like(sw), np.full_like(sw, gmax)]
-            edge_s, edge_c = np.stack(edges_s), np.stack(edges_c)
+            free_s = np.where(det > 1e-12 * sw * sxx, (sw * sxy - sx * sy) / np.where(det > 0, det, 1), 0.0)
+            free_c = (sy - free_s * sx) / sw
+            inside = (free_s >= 0) & (free_s <= 10 * top) & (free_c >= 0) & (free_c <= top)
+            # outside the bounds the minimum lies on an edge of the rectangle
+            low, high = np.zeros_like(sw), np.full_like(sw, 10 * top)
+            safe = np.maximum(sxx, 1e-300)
+            edge_s = np.stack([low, high, np.clip(sxy / safe, 0, 10 * top), np.clip((sxy - top * sx) / safe, 0, 10 * top)])
+            edge_c = np.stack([np.clip(sy / sw, 0, top), np.clip((sy - high * sx) / sw, 0, top), low, np.full_like(sw, top)])
             cost = edge_s ** 2 * sxx + edge_c ** 2 * sw + 2 * edge_s * edge_c * sx - 2 * edge_s * sxy - 2 * edge_c * sy
             best = cost.argmin(axis=0), np.arange(sw.size)
-            s_new = np.where(inside, s_free, edge_s[best])
-            c_new = np.where(inside, c_free, edge_c[best])
-            done = np.allclose(s_new, s, atol=1e-13) and np.allclose(c_new, c, atol=1e-13)
-            s, c = s_new, c_new
-            if done:
+            new_s, new_c = np.where(inside, free_s, edge_s[best]), np.where(inside, free_c, edge_c[best])
+            moved = max(np.abs(new_s - s).max(), np.abs(new_c - c).max())
+            s, c = new_s, new_c
+            if moved <= 1e-12 * max(top, 1e-300):
                 break
-        res = c[:, None] + s[:, None] * x - gamma[None, :]
-        loss = np.sum(2.0 * (np.sqrt(1.0 + res ** 2) - 1.0), axis=1)
-        return s, c, loss
+        error = c[:, None] + s[:, None] * x - gamma
+        return s, c, np.sum(2 * error ** 2 / (np.sqrt(1 + error ** 2) + 1), axis=1)
 
-    ranges = np.linspace(lmax / grid, lmax, grid)
+    ranges = np.unique(np.concatenate([np.linspace(reach / grid, reach, grid), lag[lag > 0], [reach / 4]]))
     s, c, loss = solve(ranges)
-    b = int(np.argmin(loss))
-    step = lmax / grid
-    fine = np.linspace(max(ranges[b] - step, step / 10), min(ranges[b] + step, lmax), 41)
-    s2, c2, loss2 = solve(fine)
-    b2 = int(np.argmin(loss2))
-    if loss2[b2] < loss[b]:
-        return float(s2[b2]), float(fine[b2]), float(c2[b2]), float(loss2[b2])
+
+    def refine(lows: np.ndarray, highs: np.ndarray) -> None:
+        nonlocal ranges, s, c, loss
+        fine = np.unique(np.linspace(lows, highs, 21))
+        found = solve(fine)
+        ranges, s, c, loss = (np.concatenate(v) for v in ((ranges, fine), (s, found[0]), (c, found[1]), (loss, found[2])))
+        ranges, first = np.unique(ranges, return_index=True)
+        s, c, loss = s[first], c[first], loss[first]
+
+    def around(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return ranges[np.maximum(at - 1, 0)], ranges[np.minimum(at + 1, len(ranges) - 1)]
+
+    for _ in range(5):
+        valley = np.flatnonzero((loss <= np.r_[np.inf, loss[:-1]]) & (loss <= np.r_[loss[1:], np.inf]))
+        refine(*around(valley[np.argsort(loss[valley], kind="stable")[:4]]))
+
+    def nearest_best() -> int:
+        tied = np.flatnonzero(loss <= loss.min() + max(1e-9 * loss.min(), 1e-12))
+        return int(tied[np.argmin(np.abs(ranges[tied] - reach / 4))])
+
+    for _ in range(4):
+        refine(*around(np.array([nearest_best()])))
+    b = nearest_best()
     return float(s[b]), float(ranges[b]), float(c[b]), float(loss[b])
 
 
-def fit_variogram(empirical: DataFrame) -> DataFrame:
-    """One spherical fit per round from its (at most a few) empirical bins."""
+def fit_variogram(empirical: DataFrame, model: str = "spherical") -> DataFrame:
+    """One fit of ``model`` per round to its (at most a few) empirical bins."""
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("lag")
-        s, r, c, loss = fit_spherical(pdf["lag"].to_numpy(), pdf["semivariance"].to_numpy())
-        return pd.DataFrame({"round_end": [pdf["round_end"].iloc[0]], "model": ["spherical"], "psill": [s],
+        s, r, c, loss = fit_curve(pdf["lag"].to_numpy(), pdf["semivariance"].to_numpy(), model)
+        return pd.DataFrame({"round_end": [pdf["round_end"].iloc[0]], "model": [model], "psill": [s],
                              "range_m": [r], "nugget": [c], "bins": [len(pdf)], "loss": [loss]})
 
-    return empirical.groupBy("round_end").applyInPandas(fit, FIT_SCHEMA)
+    # few rows, much work: spread the rounds whatever their size
+    parts = 2 * empirical.sparkSession.sparkContext.defaultParallelism
+    return empirical.repartition(parts, "round_end").groupBy("round_end").applyInPandas(fit, FIT_SCHEMA)

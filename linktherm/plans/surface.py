@@ -1,8 +1,8 @@
 """From station predictions to the per-round temperature surface and map.
 
 The static grid (cells, mask, projection, elevation) is built once per job,
-cut from its lineage with a reliable checkpoint, and also written partitioned
-by kriging tile so that kriging tasks can read their tile's cells directly.
+cut from its lineage with a reliable checkpoint; its inside cells are
+broadcast to the kriging tasks.
 """
 
 from __future__ import annotations
@@ -20,10 +20,13 @@ from linktherm.operators import region as reg
 from linktherm.operators import trend as tr
 from linktherm.operators import variogram as vgm
 from linktherm.plans.stations import PREDICTION_COLUMNS, StationPlan
-from linktherm.session import run_folder, stage
+from linktherm.session import stage
 from linktherm.settings import FixedVariogram
 from linktherm.sources import params
 
+#: Largest map grid whose cells are broadcast (40 bytes each).
+MOST_CELLS = 4_000_000
+
 
 class SurfacePlan:
     """Lazy plan of the map side for the predictions of a :class:`StationPlan`.
@@ -42,7 +45,7 @@ class SurfacePlan:
         self.tile = tile
         self._predictions = predictions
         if static_from is not None:
-            for name in ("polygons", "bounds", "edges", "grid_spec", "static_grid", "grid_tiles_path", "tiles",
+            for name in ("polygons", "bounds", "edges", "grid_spec", "static_grid", "grid_cells", "tiles",
                          "palette"):
                 self.__dict__[name] = getattr(static_from, name)
 
@@ -85,12 +88,15 @@ class SurfacePlan:
         return self.static_grid_lazy.checkpoint(eager=True)
 
     @cached_property
-    def grid_tiles_path(self) -> str:
-        """Inside cells written partitioned by tile, read by the kriging tasks."""
-        path = run_folder(self.spark, "grid_tiles")
+    def grid_cells(self):
+        """Broadcast {tile: (i, j, x, y, elevation)} of the inside cells; a missing elevation is NaN."""
+        if self.settings.nx * self.settings.ny > MOST_CELLS:
+            raise ValueError(f"the map grid has more than {MOST_CELLS} cells")
         g = gridops.with_tile(self.static_grid.where(F.col("inside")), self.tile)
-        g.select("tile", "i", "j", "x", "y", "elevation").repartition("tile").write.partitionBy("tile").parquet(path)
-        return path
+        columns = ("i", "j", "x", "y", "elevation")
+        cells = g.select("tile", *columns).toPandas().astype({"x": float, "y": float, "elevation": float})
+        return self.spark.sparkContext.broadcast(
+            {int(tile): tuple(part[c].to_numpy() for c in columns) for tile, part in cells.groupby("tile")})
 
     @cached_property
     def tiles(self) -> DataFrame:
@@ -129,8 +135,8 @@ class SurfacePlan:
 
     @cached_property
     def fitted_variogram(self) -> DataFrame:
-        """Spherical fit per round to its empirical variogram."""
-        return stage(vgm.fit_variogram(self.empirical_variogram), "variogram")
+        """The settings' variogram model fitted per round to its empirical variogram."""
+        return stage(vgm.fit_variogram(self.empirical_variogram, self.settings.variogram_model), "variogram")
 
     # -- kriging -----------------------------------------------------------------------
     def _search(self, rounds: DataFrame) -> DataFrame:
@@ -159,17 +165,19 @@ class SurfacePlan:
 
     def nearest_stations(self) -> DataFrame:
         cand = self._search(self.round_sizes)
-        return kr.krige_cells(cand, self.grid_tiles_path, self.settings.neighbours, mode="neighbours")
+        return kr.krige_cells(cand, self.grid_cells, self.settings.neighbours, mode="neighbours")
 
     def krige_residuals(self, variogram: DataFrame | FixedVariogram) -> DataFrame:
         """Kriged residual per (round, inside cell) with a fixed or per-round fitted variogram."""
         if isinstance(variogram, FixedVariogram):
+            model = "spherical"
             rounds = self.round_sizes.withColumns({
                 "nugget": F.lit(variogram.nugget), "psill": F.lit(variogram.sill),
                 "range_m": F.lit(variogram.range_m)})
         else:
+            model = self.settings.variogram_model
             rounds = self.round_sizes.join(variogram.select("round_end", "nugget", "psill", "range_m"), "round_end")
-        return kr.krige_cells(self._search(rounds), self.grid_tiles_path, self.settings.neighbours)
+        return kr.krige_cells(self._search(rounds), self.grid_cells, self.settings.neighbours, model=model)
 
     def map_images(self) -> DataFrame:
         """(round_end, width, height, png) per eligible round, each drawn inside its kriging task.
@@ -184,8 +192,8 @@ class SurfacePlan:
                                        "round_end")
         rounds = rounds.join(self.linear_trend.select("round_end", "slope", "intercept"), "round_end").join(
             self.fill, "round_end")
-        return kr.round_images(self._search(rounds), self.grid_tiles_path, colours, self.settings.nx,
-                               self.settings.ny, self.settings.neighbours)
+        return kr.round_images(self._search(rounds), self.grid_cells, colours, self.settings.nx,
+                               self.settings.ny, self.settings.neighbours, self.settings.variogram_model)
 
     def surface(self, variogram: DataFrame | FixedVariogram | None = None) -> DataFrame:
         """Regression-kriged surface on inside cells: trend(cell elevation) + kriged residual."""

@@ -79,3 +79,4 @@ class PipelineSettings:
     ny: int = GRID_Y_POINTS
     neighbours: int = NEIGHBOURS
     levels: int = COLOUR_LEVELS
+    variogram_model: str = "spherical"  # or exponential, gaussian

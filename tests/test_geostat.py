@@ -15,7 +15,7 @@ from linktherm.operators.inference import lstm_forward
 from linktherm.sources.params import LstmWeights
 
 UTC = dt.timezone.utc
-VG = kr.Spherical(0.2, 4.0, 60000.0)
+VG = kr.Variogram(0.2, 4.0, 60000.0)
 
 
 def _all_rows(n):
@@ -51,10 +51,24 @@ def test_two_station_closed_form():
 def test_colocated_rows_fall_back_to_least_squares():
     sx, sy = np.array([0.0, 0.0, 5000.0]), np.array([0.0, 0.0, 0.0])
     est = kr.solve_kriging(sx, sy, np.array([1.0, 1.0, 1.0]), np.array([100.0]), np.array([0.0]),
-                           np.array([[0, 1, 2]]), kr.Spherical(0.0, 1.0, 10000.0))
+                           np.array([[0, 1, 2]]), kr.Variogram(0.0, 1.0, 10000.0))
     assert est[0] == pytest.approx(1.0)
 
 
+def test_colocated_rows_without_nugget_take_the_least_norm_solution():
+    rng = np.random.default_rng(8)
+    place = np.array([0, 0, 1, 2, 2, 2, 3, 4])
+    sx, sy = (rng.uniform(0, 50000, 5)[place] for _ in range(2))
+    v, cx, cy = rng.normal(size=8), rng.uniform(0, 50000, 4), rng.uniform(0, 50000, 4)
+    vg = kr.Variogram(0.0, 2.0, 40000.0)
+    a = np.ones((9, 9))
+    a[:8, :8] = vg.gamma(np.hypot(np.subtract.outer(sx, sx), np.subtract.outer(sy, sy)))
+    a[8, 8] = 0
+    g = np.vstack([vg.gamma(np.hypot(cx - x, cy - y)) for x, y in zip(sx, sy)] + [np.ones(4)])
+    want = v @ np.linalg.lstsq(a, g, rcond=None)[0][:8]
+    assert np.allclose(kr.solve_kriging(sx, sy, v, cx, cy, np.tile(np.arange(8), (4, 1)), vg), want)
+
+
 @settings(max_examples=30, deadline=None)
 @given(st.integers(min_value=1, max_value=60), st.integers(min_value=1, max_value=40), st.integers(0, 1000))
 def test_nearest_order_is_brute_force(n, k, seed):

@@ -6,27 +6,37 @@ import datetime as dt
 import os
 
 import numpy as np
+import pytest
 
-from linktherm.operators.variogram import fit_spherical
+from linktherm.operators.kriging import SHAPES
+from linktherm.operators.variogram import fit_curve
 from linktherm.plans.rounds import RoundJob
 
 
-def _loss(lag, gamma, psill, reach, nugget):
-    h = np.minimum(lag / reach, 1.0)
-    error = nugget + psill * (1.5 * h - 0.5 * h ** 3) - gamma
-    return np.sum(2 * (np.sqrt(1 + error ** 2) - 1))
+def _loss(lag, gamma, psill, reach, nugget, model):
+    error = nugget + psill * SHAPES[model](lag / reach) - gamma
+    return np.sum(2 * (np.sqrt(1 + error ** 2) - 1), axis=-1)
 
 
-def test_fit_is_no_worse_than_a_search_over_the_bounds():
+@pytest.mark.parametrize("model", SHAPES)
+def test_fit_is_no_worse_than_a_search_over_the_bounds(model):
     rng = np.random.default_rng(5)
-    for _ in range(20):
+    for _ in range(12):
         lag = np.sort(rng.uniform(1000, 90000, 6))
-        gamma = np.sort(rng.uniform(0, 6, 6)) - (0.5 if rng.random() < 0.5 else 0)
-        gamma = np.maximum(gamma, 0)
-        found = fit_spherical(lag, gamma)[3]
-        tried = [_loss(lag, gamma, s, r, c) for s in np.linspace(0, 2 * gamma.max(), 40)
-                 for r in np.linspace(lag[-1] / 40, lag[-1], 40) for c in np.linspace(0, gamma.max(), 20)]
-        assert found <= min(tried) + 1e-3
+        gamma = np.maximum(np.sort(rng.uniform(0, 6, 6)) - (0.5 if rng.random() < 0.5 else 0), 0)
+        psill, reach, nugget, found = fit_curve(lag, gamma, model)
+        assert 0 <= psill <= 10 * gamma.max() and 0 < reach <= lag[-1] and 0 <= nugget <= gamma.max()
+        assert found == pytest.approx(_loss(lag, gamma, psill, reach, nugget, model), rel=1e-6, abs=1e-9)
+        s, r, c = (v[..., None] for v in np.meshgrid(
+            np.linspace(0, 2 * gamma.max(), 40), np.linspace(lag[-1] / 40, lag[-1], 40), np.linspace(0, gamma.max(), 20)))
+        assert found <= _loss(lag, gamma, s, r, c, model).min() + 1e-9
+
+
+def test_equal_fits_take_the_range_nearest_a_quarter_of_the_largest_lag():
+    lag = np.array([1000.0, 20000, 40000, 80000])
+    assert fit_curve(lag, np.full(4, 2.0))[:3] == pytest.approx((0, 20000, 2))  # a flat curve fits with any range
+    assert fit_curve(lag, np.array([4.0, 3, 2, 1]))[:2] == pytest.approx((0, 20000))
+    assert fit_curve(np.zeros(1), np.array([1.5])) == (0, 0, 1.5, 0)
 
 
 def test_an_hour_without_telemetry_has_no_rows(spark, tiny, scratch):
