@@ -82,14 +82,17 @@ class TransverseMercator:
 # EPSG:3045 (ETRS89 / UTM zone 33N): GRS80 ellipsoid, central meridian 15 E.
 UTM33N_GRS80 = TransverseMercator()
 
-SUPPORTED_CRS = {"EPSG:3045": UTM33N_GRS80, "EPSG:25833": UTM33N_GRS80}
+# ETRS89 / UTM zones north: the EPSG code less this number is the zone.
+ETRS89_UTM_CODES = {range(3038, 3052): 3012, range(25828, 25839): 25800}
 
 
 def crs_projection(crs: str) -> TransverseMercator:
-    key = (crs or "").strip().upper()
-    if key not in SUPPORTED_CRS:
-        raise ValueError(f"unsupported raster CRS {crs!r}; supported: {sorted(SUPPORTED_CRS)}")
-    return SUPPORTED_CRS[key]
+    """The projection of an ``EPSG:<code>`` of an ETRS89 UTM zone."""
+    name, _, code = (crs or "").strip().upper().partition(":")
+    for codes, less in ETRS89_UTM_CODES.items():
+        if name == "EPSG" and code.isdigit() and int(code) in codes:
+            return TransverseMercator(lon0=6.0 * (int(code) - less) - 183)
+    raise ValueError(f"unsupported raster CRS {crs!r}; supported: ETRS89 UTM zones (EPSG:3038-3051, 25828-25838)")
 
 
 class _Spark:

@@ -153,27 +153,27 @@ def dem_georeference(spark: SparkSession, folder: str) -> DataFrame:
 def utm_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Site coordinates projected to the raster's metric system."""
     p = _plan(spark, folder)
-    return elev.site_positions(p.tables.sites).select("site_id", "x", "y")
+    return elev.site_positions(p.tables.sites, p.projection).select("site_id", "x", "y")
 
 
 def pixel_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Fractional raster column and row of every located site."""
     p = _plan(spark, folder)
-    s = elev.with_pixel_coordinates(elev.site_positions(p.tables.sites), p.raster)
+    s = elev.with_pixel_coordinates(elev.site_positions(p.tables.sites, p.projection), p.raster)
     return s.select("site_id", F.col("col_f").alias("col"), F.col("row_f").alias("row"))
 
 
 def nearest_pixel_elevation(spark: SparkSession, folder: str) -> DataFrame:
     """Site elevation at the nearest pixel index (NULL off-raster or on nodata)."""
     p = _plan(spark, folder)
-    s = elev.nearest_elevation(elev.site_positions(p.tables.sites), p.dem_cells, p.raster)
+    s = elev.nearest_elevation(elev.site_positions(p.tables.sites, p.projection), p.dem_cells, p.raster)
     return s.select("site_id", "pixel_col", "pixel_row", "elevation")
 
 
 def clamped_pixel_elevation(spark: SparkSession, folder: str) -> DataFrame:
     """Site elevation at the floor pixel index clamped to the raster edge."""
     p = _plan(spark, folder)
-    s = elev.clamped_elevation(elev.site_positions(p.tables.sites), p.dem_cells, p.raster)
+    s = elev.clamped_elevation(elev.site_positions(p.tables.sites, p.projection), p.dem_cells, p.raster)
     return s.select("site_id", "pixel_col", "pixel_row", "elevation")
 
 
@@ -305,6 +305,12 @@ def fit_variogram(spark: SparkSession, folder: str) -> DataFrame:
     return _surface(spark, folder).fitted_variogram
 
 
+def variogram_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Spherical variogram parameters of each eligible round: the least robust loss within the bounds."""
+    return _surface(spark, folder).fitted_variogram.select(
+        "round_end", "psill", F.col("range_m").alias("range"), "nugget", "loss")
+
+
 def forest_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Random-forest trend (100 trees, seed 42) per eligible round at each station row."""
     return tm.forest_trend(_surface(spark, folder).trend_inputs)

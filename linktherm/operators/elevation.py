@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linktherm.functions.geodesy import with_geographic, with_projection
+from linktherm.functions.geodesy import TransverseMercator, with_geographic, with_projection
 from linktherm.functions.raster import clamped_floor, fractional_pixel, inside_raster, nearest_index, pixel_centre
 from linktherm.sources.params import RasterSpec
 
@@ -87,9 +87,9 @@ def dem_georeference(tiles: DataFrame, spec: RasterSpec) -> DataFrame:
     return px.select("row", "col", "lon", "lat", elev.alias("elevation"))
 
 
-def site_positions(sites: DataFrame) -> DataFrame:
-    """Sites with both coordinates, as (site_id, lon, lat, x, y) in the raster's projection."""
+def site_positions(sites: DataFrame, projection: TransverseMercator) -> DataFrame:
+    """Sites with both coordinates, as (site_id, lon, lat, x, y) in ``projection``."""
     s = sites.where(F.col("x_coordinate").isNotNull() & F.col("y_coordinate").isNotNull()).select(
         F.col("id").alias("site_id"), F.col("x_coordinate").alias("lon"), F.col("y_coordinate").alias("lat")
     )
-    return with_projection(s)
+    return with_projection(s, tm=projection)

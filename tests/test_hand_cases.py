@@ -149,3 +149,10 @@ def test_point_conversion_skips_bad_rows(spark):
 
 def test_schema_types_declared():
     assert TELEMETRY["ts"].dataType == T.TimestampType()
+
+
+def test_projection_follows_the_raster_zone():
+    from linktherm.functions.geodesy import NUMPY, crs_projection, forward
+    x, y = forward(15.0, 50.0, crs_projection("EPSG:3046"), NUMPY)
+    assert (round(float(x), 3), round(float(y), 3)) == (70134.498, 5555901.554)
+    assert crs_projection("EPSG:3045") == crs_projection("EPSG:25833")
