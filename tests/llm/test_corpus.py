@@ -114,6 +114,32 @@ def test_packing_is_an_exact_round_trip(docs, table):
     assert lengths.max() <= 256 and (lengths < 256).sum() <= 1
 
 
+def test_related_documents_meet_in_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_ROWS", 40)
+    rng = np.random.default_rng(6)
+    topics = [["".join(rng.choice(list("bdfgklmnprstvz"), 7)) for _ in range(12)] for _ in range(200)]
+    rows = [(i, " ".join([*rng.choice(WORDS, 10), *rng.permutation(topics[i % 200])])) for i in range(800)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), path, window=512).toPandas()
+    shards = (found["sequence_id"] // 2 ** 33).groupby(found["doc_id"]).first()
+    assert shards.nunique() > 10
+    assert np.mean([shards[i] == shards[i + 200] for i in range(600)]) > 0.4
+
+
+def test_windows_fill_by_score_to_the_end():
+    seed = np.arange(100, 160)
+    unrelated = [np.array([i, i + 1]) for i in range(200, 300)]
+    related = [np.array([100 + i, 400 + i]) for i in range(60)]
+    pieces = packing.pack_shard([seed, *unrelated, *related], np.ones(500, dtype=np.float32), window=180)
+    assert {i for i, _, _, sequence, _ in pieces if sequence == 0} == {0, *range(101, 161)}
+
+
+def test_copies_of_a_row_part_while_others_are_left():
+    tails = [np.array([1, 2, 3])] * 3 + [np.array([i, i + 1, i + 2]) for i in range(10, 19)]
+    pieces = packing.pack_shard(tails, np.ones(30, dtype=np.float32), 6, np.array([0, 0, 0, *range(1, 10)]))
+    assert len({sequence for i, _, _, sequence, _ in pieces if i < 3}) == 3
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 6) / 2]) for i in range(300)]
