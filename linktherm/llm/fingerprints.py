@@ -23,7 +23,8 @@ def let(value: Column, body) -> Column:
 def anchors(text: Column, pairs: int = PAIRS) -> Column:
     """The distinct anchors of ``text`` in their order, as 32-bit numbers.
 
-    A text too short for a k-mer has the hash of its words as its only anchor; one without words has none.
+    A text in which no k-mer is kept, or too short for one, has the hash of its words as its only anchor; one without
+    words has none.
     """
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
@@ -40,8 +41,9 @@ def anchors(text: Column, pairs: int = PAIRS) -> Column:
         hashes = F.transform(w, lambda x: F.xxhash64(x))
         joined = let(hashes, lambda g: F.transform(
             F.slice(g, 1, F.greatest(F.size(g) - 1, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(g, i + 1))))
-        return (F.when(F.size(w) > pairs, let(joined, select))
-                .when(F.size(w) > 0, F.array(F.hash(w))).otherwise(F.array().cast("array<int>")))
+        whole = F.when(F.size(w) > 0, F.array(F.hash(w))).otherwise(F.array().cast("array<int>"))
+        return F.when(F.size(w) > pairs, let(let(joined, select), lambda a: F.when(F.size(a) > 0, a).otherwise(whole))
+                      ).otherwise(whole)
 
     return let(words, from_words)
 

@@ -168,6 +168,14 @@ def test_fingerprints_and_edits(docs, table):
     assert all(len(p) == 1 for p in prints.values())
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    rng = np.random.default_rng(8)
+    rows = [(" ".join(rng.choice(WORDS, n)),) for n in range(1, 30) for _ in range(20)]
+    texts = spark.createDataFrame(rows, "text string").distinct()
+    found = [tuple(r["a"]) for r in texts.select(fingerprints.anchors(F.col("text")).alias("a")).collect()]
+    assert all(found) and len(set(found)) == len(found)
+
+
 def test_line_dedup_equals_brute_force(docs, table):
     runs = []
     for i, text in table.items():
