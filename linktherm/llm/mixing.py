@@ -73,12 +73,16 @@ def mix(docs: DataFrame, seed: int = 11) -> DataFrame:
     The copy in service when the budget runs out is cut to the words served. Rows are range-sorted by finish time.
     Documents without words and sources without words are never taken.
     """
-    rows = queued(docs, seed)
+    return served(queued(docs, seed))
+
+
+def served(rows: DataFrame) -> DataFrame:
+    """The mix of ``queued`` rows."""
     copies = rows.where("size > 0").withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int"))))
     begin = F.col("copy") * F.col("source_size") + F.col("start")
-    served = F.least(F.col("size"), F.round(F.col("target")).cast("long") - begin)
-    return (copies.withColumn("taken", served).where("taken > 0")
+    words = F.least(F.col("size"), F.round(F.col("target")).cast("long") - begin)
+    return (copies.withColumn("taken", words).where("taken > 0")
             .withColumn("finish", (begin + F.col("taken")) / F.col("target"))
             .repartitionByRange("finish", "source", "doc_id").sortWithinPartitions("finish", "source", "doc_id"))
 
@@ -86,18 +90,23 @@ def mix(docs: DataFrame, seed: int = 11) -> DataFrame:
 def taken_words(docs: DataFrame, seed: int = 11) -> DataFrame:
     """Every document with the words the mix takes from it over all its copies (0 if none)."""
     rows = stage(queued(docs, seed), "mixing")
-    whole, rest = F.floor(F.round("target") / F.col("source_size")), F.round("target") % F.col("source_size")
-    last = F.greatest(F.lit(0), F.least(F.col("size"), rest.cast("long") - F.col("start")))
-    return rows.select("doc_id", "size", "source_size", "target",
-                       F.when(F.col("size") > 0, whole * F.col("size") + last).otherwise(0).cast("long").alias("taken"))
+    mixed = stage(served(rows), "mixing").groupBy(F.col("source").alias("_source"), F.col("start").alias("_start")).agg(
+        F.sum("taken").alias("taken"))
+    place = F.col("source").eqNullSafe(F.col("_source")) & (F.col("start") == F.col("_start")) & (F.col("size") > 0)
+    return rows.join(mixed, place, "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
-    """The mix as whole documents with the columns of ``docs``: a copy is in if most of it is served within the budget."""
-    rows = queued(docs, seed).where("size > 0")
-    goal = F.round("target").cast("long") - F.col("start") - F.expr("size div 2")
-    times = rows.select(F.col("doc_id").alias("_id"), F.greatest(
-        F.lit(0), F.ceil(goal / F.col("source_size"))).cast("int").alias("_times")).where("_times > 0")
-    times = times.groupBy("_id").agg(F.max("_times").alias("_times"))
+    """The mix as whole documents with the columns of ``docs``, in the mix's order.
+
+    A copy is in if most of it is served within the budget. Rows that share a doc_id are all taken as often as the one
+    with the most copies.
+    """
+    copies = stage(mix(docs, seed), "mixing").where("taken > size div 2")
+    times = copies.groupBy("doc_id", "source", "start").agg(F.sort_array(F.collect_list("finish")).alias("times"))
+    times = times.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.struct(F.size("times").alias("n"), "times")).alias("_most"))
     joined = docs.join(small_side(times, "mixing"), F.col("doc_id") == F.col("_id"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    order = ["_finish", "source", "doc_id"]
+    return (joined.withColumn("_finish", F.explode("_most.times"))
+            .repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns))

@@ -242,6 +242,19 @@ def test_mix_meets_targets(docs):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_mixed_documents_come_in_the_order_of_the_mix(docs):
+    whole = [r["doc_id"] for r in mixing.mix(docs).collect() if r["taken"] > r["size"] // 2]
+    assert [r["doc_id"] for r in mixing.mixed_documents(docs).collect()] == whole
+
+
+def test_words_taken_are_those_of_the_mix(docs):
+    twice = docs.union(docs.where("doc_id % 3 = 0"))
+    mixed = mixing.mix(twice).groupBy("source", "start").agg(F.sum("taken").alias("taken")).collect()
+    rows = mixing.taken_words(twice).collect()
+    assert len(rows) == twice.count()
+    assert sorted(r["taken"] for r in rows if r["taken"]) == sorted(r["taken"] for r in mixed)
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
