@@ -1,7 +1,7 @@
 """Balanced sharding by vector bin packing.
 
 Texts that are equal form a group and stay together unless the group alone
-would overfill its shard. Every group is a vector (bytes, words, rows). Large
+would overfill its shard, or shards can't be even with it whole. Every group is a vector (bytes, words, rows). Large
 groups are placed one by one, the many small ones in bundles; each item goes
 to the shard whose residual capacity has the highest dot product with it.
 """
@@ -16,7 +16,8 @@ from linktherm.llm.distributed import running_totals, stage
 
 BUNDLES = 4096
 LARGE_SHARE = 1 / 512
-WHOLE_SHARE = 1 / 4
+WHOLE_SHARE = 1 / 4  # of a shard; groups up to this size are never split
+UNEVEN = 0.02  # how far the fullest shard may be above its share before groups are split
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -35,13 +36,34 @@ def place(items: np.ndarray, shards: int) -> np.ndarray:
     return chosen
 
 
+def kept_whole(groups: np.ndarray, total: np.ndarray, shards: int) -> np.ndarray:
+    """Which of the large ``groups`` (bytes, words, rows) stay whole; all other texts count as evenly spread bundles."""
+    total = np.maximum(total, 1)
+    share = (groups / total).max(axis=1) * shards
+    whole = share <= 1
+    while True:
+        kept = np.flatnonzero(whole)
+        rest = (total - groups[kept].sum(axis=0)) / BUNDLES
+        items = np.concatenate([groups[kept], np.tile(rest, (BUNDLES, 1))])
+        chosen = place(items, shards)
+        loads = np.zeros((shards, items.shape[1]))
+        np.add.at(loads, chosen, items / total * shards)
+        fullest = int(np.argmax(loads.max(axis=1)))
+        could = kept[share[kept] > WHOLE_SHARE]
+        if loads.max() <= 1 + UNEVEN or not len(could):
+            return whole
+        there = kept[(chosen[:len(kept)] == fullest) & (share[kept] > WHOLE_SHARE)]
+        there = there if len(there) else could
+        whole[there[np.argmax(share[there])]] = False
+
+
 def shard(docs: DataFrame, shards: int, seed: int = 7) -> DataFrame:
     """Put every row of ``docs`` (doc_id, text) into one of ``shards``.
 
     Returns doc_id, size (UTF-8 bytes and 1), text_crc32, shard and slot (0, 1, ... within the shard). A null text has
     size 1 and is a group with the empty text. Repeated doc_ids stay separate rows; an empty table gives no rows. The
-    driver sees at most BUNDLES bundles, and at most 3 / LARGE_SHARE large groups. A group above WHOLE_SHARE of a
-    shard is split into bundles.
+    driver sees at most BUNDLES bundles, and at most 3 / LARGE_SHARE large groups. Groups that don't stay whole are
+    split into bundles.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = stage(docs.select(
@@ -59,20 +81,20 @@ def shard(docs: DataFrame, shards: int, seed: int = 7) -> DataFrame:
         return ((F.col("size") > share * total["size"]) | (F.col("words") > share * max(1, total["words"]))
                 | (F.col("n") > share * total["n"]))
 
-    large = {r["grp"]: above_whole for r in groups.where(above(LARGE_SHARE)).select(
-        "grp", above(WHOLE_SHARE / shards).alias("split")).collect() for above_whole in [r["split"]]}
-    whole = [g for g, split in large.items() if not split]
+    large = groups.where(above(LARGE_SHARE)).toPandas().sort_values("grp")
+    amount = ["size", "words", "n"]
+    keep = kept_whole(large[amount].to_numpy(dtype=np.float64), np.array([total[c] for c in amount], dtype=np.float64),
+                      shards) if len(large) else np.zeros(0, dtype=bool)
+    whole, split = large["grp"][keep].tolist(), large["grp"][~keep].tolist()
     bundle = F.pmod(F.col("grp"), F.lit(BUNDLES))
-    if large:
-        split = [g for g, s in large.items() if s]
-        if split:
-            bundle = F.when(F.col("grp").isin(split), F.pmod(F.xxhash64("grp", "doc_id"), F.lit(BUNDLES))).otherwise(bundle)
-        if whole:
-            numbers = F.create_map(*[F.lit(x) for i, g in enumerate(whole) for x in (g, BUNDLES + i)])
-            bundle = F.coalesce(numbers[F.col("grp")].cast("long"), bundle)
+    if split:
+        bundle = F.when(F.col("grp").isin(split), F.pmod(F.xxhash64("grp", "doc_id"), F.lit(BUNDLES))).otherwise(bundle)
+    if whole:
+        numbers = F.create_map(*[F.lit(x) for i, g in enumerate(whole) for x in (g, BUNDLES + i)])
+        bundle = F.coalesce(numbers[F.col("grp")].cast("long"), bundle)
     rows = rows.withColumn("bundle", bundle.cast("int"))
     sums = rows.groupBy("bundle").agg(*amounts).toPandas().sort_values("bundle")
-    chosen = place(sums[["size", "words", "n"]].to_numpy(dtype=np.float64), shards)
+    chosen = place(sums[amount].to_numpy(dtype=np.float64), shards)
     where = F.broadcast(docs.sparkSession.createDataFrame(
         list(zip(sums["bundle"].tolist(), chosen.tolist())), "bundle int, shard int"))
     placed = rows.join(where, "bundle").select("doc_id", "size", "text_crc32", "shard", "grp", F.lit(1).alias("one"))

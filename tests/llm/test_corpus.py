@@ -99,6 +99,17 @@ def test_shards_are_even_and_gapless(docs, table):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_equal_texts_that_fit_stay_in_one_shard(spark):
+    rng = np.random.default_rng(9)
+    copies = {" ".join(rng.choice(WORDS, 30)): n for n in (500, 350, 200)}
+    texts = [t for t, n in copies.items() for _ in range(n)]
+    texts += [" ".join(rng.choice(WORDS, 30)) for _ in range(5000 - len(texts))]
+    rows = sharding.shard(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).toPandas()
+    where = rows.groupby("text_crc32")["shard"].nunique()
+    assert all(where[zlib.crc32(t.encode())] == 1 for t in copies)
+    assert rows.groupby("shard")["size"].sum().max() <= 1.03 * rows["size"].sum() / 8
+
+
 def test_packing_is_an_exact_round_trip(docs, table):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoder = packing.load_encoder(path)
