@@ -40,11 +40,12 @@ ROUND_BLOCKS = 8  # tasks over which one round's tiles are spread
 DISTANCES = 4_000_000  # cell-to-station distances held at a time
 
 
-#: Rise of each variogram model from 0 to 1 over h = distance / range.
+#: Rise of each variogram model from 0 towards 1 over h = distance / range; hole-effect goes above 1 on its way.
 SHAPES = {
     "spherical": lambda h: 1.5 * np.minimum(h, 1.0) - 0.5 * np.minimum(h, 1.0) ** 3,
     "exponential": lambda h: 1 - np.exp(-3 * h),
     "gaussian": lambda h: 1 - np.exp(-(7 * h / 4) ** 2),
+    "hole-effect": lambda h: 1 - (1 - 3 * h) * np.exp(-3 * h),
 }
 
 

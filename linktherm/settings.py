@@ -37,6 +37,8 @@ NEIGHBOURS = 40
 MIN_STATION_ROWS = 3
 COLOUR_LEVELS = 15
 
+VARIOGRAM_MODELS = ("spherical", "exponential", "gaussian", "hole-effect")
+
 # Streaming: how late a point may arrive after its window closed.
 LATE_ALLOWANCE_SECONDS = 2 * 3600
 
@@ -79,4 +81,8 @@ class PipelineSettings:
     ny: int = GRID_Y_POINTS
     neighbours: int = NEIGHBOURS
     levels: int = COLOUR_LEVELS
-    variogram_model: str = "spherical"  # or exponential, gaussian
+    variogram_model: str = "spherical"  # one of VARIOGRAM_MODELS
+
+    def __post_init__(self) -> None:
+        if self.variogram_model not in VARIOGRAM_MODELS:
+            raise ValueError(f"variogram_model is {self.variogram_model!r}, not one of {', '.join(VARIOGRAM_MODELS)}")

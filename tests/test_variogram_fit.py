@@ -11,6 +11,7 @@ import pytest
 from linktherm.operators.kriging import SHAPES
 from linktherm.operators.variogram import fit_curve
 from linktherm.plans.rounds import RoundJob
+from linktherm.settings import VARIOGRAM_MODELS, PipelineSettings
 
 
 def _loss(lag, gamma, psill, reach, nugget, model):
@@ -32,6 +33,13 @@ def test_fit_is_no_worse_than_a_search_over_the_bounds(model):
         assert found <= _loss(lag, gamma, s, r, c, model).min() + 1e-9
 
 
+def test_settings_take_the_models_that_are_built():
+    assert {PipelineSettings(variogram_model=m).variogram_model for m in VARIOGRAM_MODELS} == set(SHAPES)
+    assert SHAPES["hole-effect"](np.array([0.0, 1 / 3, 1.0])) == pytest.approx([0, 1, 1 + 2 * np.exp(-3)])
+    with pytest.raises(ValueError, match="power"):
+        PipelineSettings(variogram_model="power")
+
+
 def test_equal_fits_take_the_range_nearest_a_quarter_of_the_largest_lag():
     lag = np.array([1000.0, 20000, 40000, 80000])
     assert fit_curve(lag, np.full(4, 2.0))[:3] == pytest.approx((0, 20000, 2))  # a flat curve fits with any range
