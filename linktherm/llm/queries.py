@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktherm.llm import (
-    fingerprints, jaccard_join, line_dedup, mixing, packing, personal_data, quality, sharding, url_filter, vector_search,
+    bin_packing, fingerprints, jaccard_join, line_dedup, mixing, packing, personal_data, quality, sharding, url_filter, vector_search,
 )
 from linktherm.llm.distributed import read_table
 
@@ -17,11 +17,12 @@ URL_RULES = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "exa
              url_filter.Rule("allow", "www.example.com", "/en/"), url_filter.Rule("block", "net", "/es/"),
              url_filter.Rule("block", "net", "/fr/")]
 RANK_FILE = "byte_bpe_50k.tiktoken"
+WORD_FILE = "word_bpe_49k.json"
 
 
-def rank_file() -> str:
-    """The vocabulary file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+def rank_file(name: str = RANK_FILE) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +37,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(read_table(spark, folder, "documents"), rank_file())
 
 
+def fewest_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole documents in as few sequences of 2048 tokens as possible; only longer ones are cut."""
+    return bin_packing.pack_whole(read_table(spark, folder, "documents"), rank_file(WORD_FILE))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
     return vector_search.top_k(read_table(spark, folder, "embeddings"), "vec_id % 50 = 0")

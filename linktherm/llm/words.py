@@ -47,12 +47,34 @@ class WordHasher:
         self.inverse[0] = 1
         np.multiply.accumulate(self.inverse, out=self.inverse)
 
+    def powers(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """At least ``size`` powers of the hash's base, and their inverses."""
+        if size > len(self.power):
+            self._grow(size)
+        return self.power, self.inverse
+
     def words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words of the texts data[bounds[i]:bounds[i + 1]], and each text's range of words."""
+        """Hashes of all words of the texts data[bounds[i]:bounds[i + 1]], and each text's range of words.
+
+        A text longer than a slice is hashed in parts cut at white space, so memory beyond the result stays small.
+        """
+        if len(data) > 2 * SLICE_BYTES and len(bounds) == 2:
+            parts, at = [], 0
+            while at < len(data):
+                stop = min(at + SLICE_BYTES, len(data))
+                while stop < len(data) and not self.space[data[stop]]:
+                    ahead = np.flatnonzero(self.space[data[stop:stop + SLICE_BYTES]])
+                    stop = stop + int(ahead[0]) if len(ahead) else min(stop + SLICE_BYTES, len(data))
+                parts.append(self._hashed(data[at:stop], np.array([0, stop - at]))[0])
+                at = stop
+            found = np.concatenate(parts)
+            return found, np.array([0, len(found)])
+        return self._hashed(data, bounds)
+
+    def _hashed(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(data) == 0:
             return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
-        if len(data) > len(self.power):
-            self._grow(len(data))
+        self.powers(len(data))
         word = ~self.space[data]
         edge = np.zeros(len(data) + 1, dtype=bool)
         edge[bounds] = True
