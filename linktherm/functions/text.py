@@ -14,7 +14,6 @@ def strip_pad(c: Column | str) -> Column:
     return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(PAD_CHARS))
 
 
-def device_key(c: Column | str) -> Column:
-    """Stripped address, or NULL when nothing is left."""
-    s = strip_pad(c)
-    return F.when(F.length(s) > 0, s)
+def strip_space(c: Column | str) -> Column:
+    """Strip leading and trailing white space of any kind."""
+    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")

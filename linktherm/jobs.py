@@ -1,7 +1,7 @@
 """Named jobs: each takes (spark, folder) and returns the job's result DataFrame.
 
 ``folder`` holds the input tables as ``<name>.parquet``. Jobs with side
-outputs write them under a fresh run folder in the session's shared work
+outputs write them under a folder in the session's shared work
 root (see :mod:`linktherm.session`).
 """
 
@@ -16,7 +16,7 @@ from linktherm.operators import elevation as elev
 from linktherm.operators import endpoints as ep
 from linktherm.operators import inference as inf
 from linktherm.operators import telemetry as tel
-from linktherm.operators import maps
+from linktherm.operators import maps, places
 from linktherm.operators import points as pts
 from linktherm.operators import region as reg
 from linktherm.operators import trend as tr
@@ -25,9 +25,10 @@ from linktherm.operators import variogram as vgm
 from linktherm.plans.rounds import RoundJob, round_maps
 from linktherm.plans.stations import StationPlan
 from linktherm.plans.surface import SurfacePlan
-from linktherm.session import run_folder
+from linktherm.session import job_folder, run_folder, stage
 from linktherm.settings import UTC, FixedVariogram
 from linktherm.sources import params
+from linktherm.sources.image_files import write_images
 from linktherm.sources.store import PointStore
 from linktherm.sources.tables import Tables
 
@@ -373,15 +374,58 @@ def map_images(spark: SparkSession, folder: str) -> DataFrame:
     return round_maps(_surface(spark, folder))
 
 
-def hourly_round(spark: SparkSession, folder: str, round_end: dt.datetime = HOURLY_ROUND_END) -> DataFrame:
+def hourly_round(spark: SparkSession, folder: str, round_end: dt.datetime = HOURLY_ROUND_END,
+                 out: str | None = None) -> DataFrame:
     """One scheduled round: the last hour of telemetry to stored points, an audit row and a map.
 
-    Side outputs go to a fresh run folder; the round's predictions are returned.
+    Returns the round's predictions. Store, audit rows and maps go to ``out``, by default one folder for these tables in
+    the shared work root, so later rounds and backfills continue the same store.
     """
-    job = RoundJob(spark, folder, run_folder(spark, "rounds"))
+    job = RoundJob(spark, folder, out or job_folder(spark, "rounds", folder))
     return job.run(round_end - dt.timedelta(hours=1), round_end)
 
 
-def backfill_rounds(spark: SparkSession, folder: str) -> DataFrame:
-    """Every round of the whole history in one job: store, audit rows and maps; returns all predictions."""
-    return RoundJob(spark, folder, run_folder(spark, "rounds")).run()
+def backfill_rounds(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every round of the whole history in one job: store, audit rows and maps; returns all predictions.
+
+    ``out`` is as in :func:`hourly_round`. A call after a stop goes on with the maps that are missing.
+    """
+    return RoundJob(spark, folder, out or job_folder(spark, "rounds", folder)).run()
+
+
+def map_files(spark: SparkSession, folder: str, images: str | None = None) -> DataFrame:
+    """Write every round's map as a PNG file into ``images`` and list the files with their colour scales.
+
+    The default is one folder for these tables in the shared work root; a later run replaces its files.
+    """
+    made = stage(round_maps(_surface(spark, folder), "vmin", "vmax", "opaque_pixels"), "map_files")
+    write_images(made.select(F.col("image_name").alias("name"), F.col("png").alias("content")),
+                 images or job_folder(spark, "images", folder))
+    return made.select("round_end", "image_name", "width", "height", "vmin", "vmax", "opaque_pixels")
+
+
+def map_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each round's map misses at every station place when that place's own readings are left out."""
+    return _surface(spark, folder).validation()
+
+
+def device_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Radios whose estimates stay warmer or colder than their surroundings."""
+    s = _surface(spark, folder)
+    return places.device_bias(s.trend_inputs, stage(s.validation(), "validation"), s.st.catalog)
+
+
+def site_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly air temperature at every site in the region, with or without radios."""
+    return _surface(spark, folder).site_temperatures()
+
+
+def store_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per round, the estimates that the output store lacks, to plan a backfill."""
+    p = _plan(spark, folder)
+    return pts.store_gaps(pts.to_points(p.predictions), p.tables.stored_points)
+
+
+def reading_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every radio, how many readings became estimates and why the others did not."""
+    return _plan(spark, folder).reading_outcomes()

@@ -84,8 +84,3 @@ def unmatched_devices(readings_df: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("readings"), F.min("time").alias("first_time"),
              F.max("time").alias("last_time"))
     )
-
-
-def enrich(readings_df: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Readings with the metadata of their located end (many-to-one inner join on ip)."""
-    return readings_df.join(catalog, "ip", "inner")

@@ -92,11 +92,3 @@ def tile_table(grid: DataFrame, tile: int = TILE) -> DataFrame:
     h = g2.groupBy("tile").agg(F.max(F.sqrt((F.col("x") - F.col("cx")) ** 2 + (F.col("y") - F.col("cy")) ** 2))
                                .alias("h"))
     return agg.join(h, "tile")
-
-
-def tile_half_size_hint(g: GridSpec, tile: int = TILE) -> float:
-    """Rough half-diagonal (metres) of a tile, to size the neighbour-search buckets."""
-    dlon = (g.max_lon - g.min_lon) / max(g.nx - 1, 1) * tile
-    dlat = (g.max_lat - g.min_lat) / max(g.ny - 1, 1) * tile
-    mid = math.radians((g.min_lat + g.max_lat) / 2)
-    return 0.5 * math.hypot(dlon * 111320 * math.cos(mid), dlat * 110574)

@@ -266,7 +266,7 @@ def _blocks(candidates: DataFrame, *more: str):
 
 def round_images(candidates: DataFrame, cells, colours: list, nx: int, ny: int, k: int = NEIGHBOURS,
                  model: str = "spherical") -> DataFrame:
-    """One PNG per round from trend plus kriged residual.
+    """One PNG per round from trend plus kriged residual, with its colour scale and number of coloured cells.
 
     ``candidates`` also carries the round's trend (slope, intercept,
     fill_elevation). Blocks of tiles are kriged in tasks of their own and meet
@@ -274,7 +274,7 @@ def round_images(candidates: DataFrame, cells, colours: list, nx: int, ny: int,
     The colour scale comes from the exact median of the round's surface, as
     :func:`linktherm.operators.maps.colour_scale` does.
     """
-    from linktherm.operators.maps import IMAGE_SCHEMA, draw_levels, levels_of
+    from linktherm.operators.maps import ROUND_IMAGE_SCHEMA, draw_levels, levels_of, scale_of
 
     def krige(pdf: pd.DataFrame) -> pd.DataFrame:
         found = pd.concat([_tile_result(t, cells.value[tile], k, "map", model) for tile, t in pdf.groupby("tile")])
@@ -283,13 +283,16 @@ def round_images(candidates: DataFrame, cells, colours: list, nx: int, ny: int,
 
     def draw(pdf: pd.DataFrame) -> pd.DataFrame:
         i, j = (np.frombuffer(b"".join(pdf[c]), dtype=np.int32) for c in ("i", "j"))
-        level = levels_of(np.frombuffer(b"".join(pdf["value"]), dtype=np.float64), len(colours))
-        return pd.DataFrame({"round_end": [pdf["round_end"].iloc[0]], "width": [nx], "height": [ny],
+        value = np.frombuffer(b"".join(pdf["value"]), dtype=np.float64)
+        level = levels_of(value, len(colours))
+        vmin, vmax = scale_of(value) if (level >= 0).any() else (None, None)
+        return pd.DataFrame({"round_end": [pdf["round_end"].iloc[0]], "width": [nx], "height": [ny], "vmin": [vmin],
+                             "vmax": [vmax], "opaque_pixels": [int((level >= 0).sum())],
                              "png": [draw_levels(i, j, level, colours, nx, ny)]})
 
     kriged = _blocks(candidates, "residual", "nugget", "psill", "range_m", "slope", "intercept", "fill_elevation") \
         .applyInPandas(krige, "round_end timestamp, i binary, j binary, value binary")
-    return kriged.groupBy("round_end").applyInPandas(draw, IMAGE_SCHEMA)
+    return kriged.groupBy("round_end").applyInPandas(draw, ROUND_IMAGE_SCHEMA)
 
 
 def krige_cells(candidates: DataFrame, cells, k: int = NEIGHBOURS, mode: str = "krige",

@@ -90,11 +90,6 @@ def encode_png(rgba: np.ndarray) -> bytes:
             + _png_chunk(b"IDAT", zlib.compress(raw.tobytes(), 6)) + _png_chunk(b"IEND", b""))
 
 
-def decode_png_size(data: bytes) -> tuple[int, int]:
-    """(width, height) from a PNG header."""
-    return struct.unpack(">II", data[16:24])
-
-
 def _hex_rgb(colours: pd.Series) -> np.ndarray:
     out = np.zeros((len(colours), 3), dtype=np.uint8)
     ok = colours.notna().to_numpy()
@@ -106,14 +101,19 @@ def _hex_rgb(colours: pd.Series) -> np.ndarray:
     return out
 
 
+def scale_of(z: np.ndarray) -> tuple[int, int]:
+    """(vmin, vmax) of :func:`colour_scale` from these values, one or more of them finite."""
+    c = int(np.trunc(np.median(z[np.isfinite(z)]) - 2))
+    return c - 7, c + 7
+
+
 def levels_of(z: np.ndarray, levels: int = COLOUR_LEVELS) -> np.ndarray:
     """Colour level per value with the scale of :func:`colour_scale` from these values; -1 where missing."""
     ok = np.isfinite(z)
     out = np.full(z.shape, -1, dtype=np.int64)
     if not ok.any():
         return out
-    c = int(np.trunc(np.median(z[ok]) - 2))
-    vmin, vmax = c - 7, c + 7
+    vmin, vmax = scale_of(z)
     out[ok] = np.clip(np.floor((z[ok] - vmin) / (vmax - vmin) * levels), 0, levels - 1).astype(np.int64)
     return out
 
@@ -136,6 +136,9 @@ IMAGE_SCHEMA = T.StructType([
 ])
 
 
+ROUND_IMAGE_SCHEMA = "round_end timestamp, width int, height int, vmin int, vmax int, opaque_pixels long, png binary"
+
+
 def map_images(coloured: DataFrame, nx: int, ny: int) -> DataFrame:
     """One transparent, north-up RGBA PNG per round: column i is west to east, the top row is the
     northernmost latitude, and cells without a colour are fully transparent.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linktherm.functions.text import strip_space
 from linktherm.functions.times import hour_label, round_end
 from linktherm.operators.telemetry import finite
 from linktherm.settings import MIN_STATION_ROWS, OUTPUT_MEASUREMENT
@@ -36,6 +37,23 @@ def to_points(predictions: DataFrame, measurement: str = OUTPUT_MEASUREMENT) ->
                      & finite(F.col("temperature")))
 
 
+def store_gaps(computed: DataFrame, stored: DataFrame, measurement: str = OUTPUT_MEASUREMENT) -> DataFrame:
+    """Per round, which computed points the store lacks, and which stored ones are no longer computed.
+
+    Points match by (cml_id, side, time) without white space around the two texts; temperatures are not compared.
+    """
+    def keys(points: DataFrame, flag: str) -> DataFrame:
+        own = points.where(F.col("measurement") == measurement)
+        return own.select(strip_space("cml_id").alias("cml_id"), strip_space("side").alias("side"), "time").distinct().withColumn(
+            flag, F.lit(True))
+
+    both = keys(computed, "_computed").join(keys(stored, "_stored"), ["cml_id", "side", "time"], "full_outer")
+    has, kept = F.col("_computed").isNotNull(), F.col("_stored").isNotNull()
+    return both.groupBy(round_end("time").alias("round_end")).agg(
+        F.count_if(has).alias("computed_points"), F.count_if(has & ~kept).alias("missing_points"),
+        F.count_if(kept & ~has).alias("orphan_points")).withColumn("needs_run", F.col("missing_points") > 0)
+
+
 def round_labels(features: DataFrame) -> DataFrame:
     """Per round: earliest reading time and the image name, that time rounded up to the hour."""
     r = features.groupBy(round_end("time").alias("round_end")).agg(F.min("time").alias("first_time"))

@@ -383,6 +383,17 @@ WHERE NOT EXISTS (SELECT 1 FROM new_points n WHERE n.measurement = o.measurement
 UNION ALL
 SELECT * FROM new_points"""
 
+STORE_GAPS = f"""WITH {_PREDICTION_CHAIN},
+{_NEW_POINTS},
+computed AS (SELECT DISTINCT trim(cml_id) AS cml_id, trim(side) AS side, time FROM new_points),
+stored AS (
+  SELECT DISTINCT regexp_replace(cml_id, '^\\s+|\\s+$', '', 'g') AS cml_id, regexp_replace(side, '^\\s+|\\s+$', '', 'g') AS side, time
+  FROM stored_points WHERE measurement = 'cml_temperature')
+SELECT {_hour_up("time")} AS round_end, count(c.cml_id) AS computed_points,
+       count(*) FILTER (WHERE s.cml_id IS NULL) AS missing_points, count(*) FILTER (WHERE c.cml_id IS NULL) AS orphan_points,
+       count(*) FILTER (WHERE s.cml_id IS NULL) > 0 AS needs_run
+FROM computed c FULL JOIN stored s USING (cml_id, side, time) GROUP BY 1"""
+
 ROUND_LABELS = f"""WITH {_READINGS_CHAIN},
 {ENDS},
 {CATALOG},
@@ -449,6 +460,7 @@ QUERIES = {
     "output_points": OUTPUT_POINTS,
     "prediction_points_upsert": PREDICTION_POINTS_UPSERT,
     "round_labels": ROUND_LABELS,
+    "store_gaps": STORE_GAPS,
     "round_audit": ROUND_AUDIT,
     "eligible_rounds": ELIGIBLE_ROUNDS,
     "hourly_round": HOURLY_ROUND,

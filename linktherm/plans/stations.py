@@ -44,7 +44,7 @@ class StationPlan:
         ship_package(spark)
         self.spark = spark
         self.settings = settings or PipelineSettings()
-        self.tables = tables or Tables(spark, folder)
+        self.tables = tables or Tables(spark, folder, self.settings.device_column)
         self._telemetry = telemetry
         if readings is not None:
             self.__dict__["readings"] = readings
@@ -138,6 +138,21 @@ class StationPlan:
         rows = self.feature_rows.withColumn("air_temp", inf.linear_prediction(F.col("scaled"), self.linear_model))
         return rows.withColumn("round_end", round_end("time"))
 
+    def reading_outcomes(self) -> DataFrame:
+        """Per radio, how many readings became estimates and what the others lacked first: ip, outcome, readings, times."""
+        placed = self.station_rows.withColumn("raw", inf.raw_features())
+        air_temp = inf.linear_prediction(inf.scaled_features(F.col("raw"), self.scaler), self.linear_model)
+        lacks = F.lit(None).cast("string")
+        for column in ("azimuth", "signal", "unit_temp", "technology", "elevation"):
+            lacks = F.when(F.col(column).isNull(), F.lit(f"no_{column}")).otherwise(lacks)
+        found = placed.select("ip", "time", F.coalesce(lacks, F.when(~tel.finite(air_temp), F.lit("not_finite")),
+                                                       F.lit("estimated")).alias("outcome"))
+        lost = self.readings.join(self.located_catalog, "ip", "left_anti").join(
+            self.catalog.select("ip", F.lit("no_coordinates").alias("known")), "ip", "left").select(
+            "ip", "time", F.coalesce("known", F.lit("unknown_device")).alias("outcome"))
+        return found.union(lost).groupBy("ip", "outcome").agg(
+            F.count(F.lit(1)).alias("readings"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+
     @cached_property
     def predictions(self) -> DataFrame:
         return self.scored_rows.select(*PREDICTION_COLUMNS)

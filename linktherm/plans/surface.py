@@ -12,9 +12,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linktherm.operators import elevation as elev
 from linktherm.operators import grid as gridops
 from linktherm.operators import kriging as kr
-from linktherm.operators import maps
+from linktherm.operators import maps, places
 from linktherm.operators import points as pts
 from linktherm.operators import region as reg
 from linktherm.operators import trend as tr
@@ -180,11 +181,10 @@ class SurfacePlan:
         return kr.krige_cells(self._search(rounds), self.grid_cells, self.settings.neighbours, model=model)
 
     def map_images(self) -> DataFrame:
-        """(round_end, width, height, png) per eligible round, each drawn inside its kriging task.
+        """One image per eligible round with its size, colour scale (vmin, vmax) and number of opaque pixels.
 
-        The kriged surface of a round never leaves the task that computes it:
-        trend, residual, median, colour levels and the image are all made
-        there, so only one small row per round is shuffled afterwards.
+        Blocks of a round's tiles are kriged in tasks of their own; their cells meet as packed arrays in the task that
+        draws the round.
         """
         pal = params.bounded_rows(self.palette.orderBy("level"), self.settings.levels, "palette levels")
         colours = [r["colour"] for r in pal]
@@ -207,6 +207,29 @@ class SurfacePlan:
         return s.select("round_end", "i", "j", "lon", "lat", trend.alias("trend"), "residual",
                         (trend + F.col("residual")).alias("air_temp"))
 
+    # -- single places -------------------------------------------------------------------
+    def validation(self) -> DataFrame:
+        """How far each round's map misses at its station places when their own readings are left out."""
+        return places.validate_places(self.trend_inputs, self.fitted_variogram, k=self.settings.neighbours,
+                                      model=self.settings.variogram_model)
+
+    def site_temperatures(self) -> DataFrame:
+        """The map's air temperature at every site inside the region, per round, with the site's own station rows."""
+        st = self.st
+        sites = reg.inside_region(elev.site_positions(st.tables.sites, st.projection), self.edges, "site_id").where("inside")
+        sites = stage(elev.clamped_elevation(sites, st.dem_cells, st.raster).select(
+            "site_id", "lon", "lat", "x", "y", F.col("elevation").cast("double").alias("site_elevation")), "sites")
+        rounds = self.linear_trend.join(self.fill, "round_end").select("round_end", "fill_elevation")
+        targets = rounds.crossJoin(sites).select(  # the result has a row for each of these pairs
+            "round_end", "site_id", "lon", "lat", "x", "y", F.coalesce("site_elevation", "fill_elevation").alias("elevation"))
+        own = self.trend_inputs.join(st.located_catalog.select("ip", "lon", "lat"), "ip").groupBy(
+            "round_end", "lon", "lat").agg(F.count(F.lit(1)).alias("own_rows"))
+        found = places.estimate_places(self.trend_inputs, self.fitted_variogram, targets, k=self.settings.neighbours,
+                                       model=self.settings.variogram_model)
+        return found.join(own, ["round_end", "lon", "lat"], "left").select(
+            "round_end", "site_id", "lon", "lat", F.coalesce("own_rows", F.lit(0)).cast("bigint").alias("own_rows"),
+            F.col("estimate").alias("air_temp"))
+
     # -- colours -------------------------------------------------------------------------
     @cached_property
     def palette(self) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/linktherm/{job}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, folder: str) -> str:
+    """The one folder under the shared work root where ``job`` keeps its outputs for the tables of ``folder``."""
+    return f"{work_root(spark)}/linktherm/{job}/{zlib.crc32(folder.rstrip('/').encode()):08x}"
+
+
 def stage(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet in the session's shared folder and read it back.
 

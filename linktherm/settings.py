@@ -73,6 +73,7 @@ class FixedVariogram:
 @dataclass(frozen=True)
 class PipelineSettings:
     measurements: tuple = RADIO_MEASUREMENTS
+    device_column: str = "agent_host"
     field_temperature: str = FIELD_TEMPERATURE
     field_signal: str = FIELD_SIGNAL
     window_seconds: int = WINDOW_SECONDS

@@ -186,6 +186,15 @@ def check_schema(df: DataFrame, name: str, schema: T.StructType | None = None,
     return df.select(*cols)
 
 
+def telemetry_source(raw: DataFrame, device_column: str) -> DataFrame:
+    """Telemetry whose device tag is in ``device_column``, in the declared schema; fails if that column is missing."""
+    if device_column not in raw.columns:
+        raise SchemaError(f"table 'telemetry': the configured device column '{device_column}' is missing")
+    if device_column != "agent_host":
+        raw = raw.drop("agent_host").withColumnRenamed(device_column, "agent_host")
+    return check_schema(raw, "telemetry")
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -199,14 +208,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class Tables:
     """Lazy accessor for the input tables of one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, device_column: str = "agent_host"):
         self.spark = spark
         self.folder = folder
+        self.device_column = device_column
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            if name == "telemetry":
+                self._cache[name] = telemetry_source(self.spark.read.parquet(table_path(self.folder, name)), self.device_column)
+            else:
+                self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]

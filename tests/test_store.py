@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
+from linktherm.operators import points as pts
 from linktherm.sources.store import PointStore
 
 UTC = dt.timezone.utc
@@ -33,3 +36,46 @@ def test_upsert_is_idempotent(spark, scratch):
     assert first == sorted([("cml_temperature", "1", "A", t(1), 1.0), ("cml_temperature", "1", "A", t(2), 5.0),
                             ("cml_temperature", "2", "B", t(2), 6.0), ("cml_rain_rate", "1", "A", t(1), 9.0)])
     assert not store.upsert(spark.createDataFrame([], SCHEMA))
+
+
+def _points(spark, *values):
+    return spark.createDataFrame([("cml_temperature", str(i), "A", t(i), v) for i, v in enumerate(values)], SCHEMA)
+
+
+def test_a_stop_at_any_step_leaves_the_old_or_the_new_store(spark, scratch, monkeypatch):
+    store = PointStore(spark, os.path.join(scratch, "store-stopped"))
+    store.seed(_points(spark, 1.0, 2.0))
+    before, held = rows(store.read()), store.read()
+
+    class Stop(Exception):
+        pass
+
+    def stop(*_):
+        raise Stop
+
+    write, publish = PointStore._write_version, PointStore._publish
+    for stopped in ("nothing written", "half written", "written", "published"):
+        with monkeypatch.context() as patch:
+            if stopped == "nothing written":
+                patch.setattr(PointStore, "_write_version", stop)
+            elif stopped == "half written":
+                patch.setattr(PointStore, "_write_version",
+                              lambda self, points, version: (write(self, points.limit(1), version), stop()))
+            elif stopped == "written":
+                patch.setattr(PointStore, "_publish", stop)
+            else:
+                patch.setattr(PointStore, "_publish", lambda self, version: (publish(self, version), stop()))
+            with pytest.raises(Stop):
+                store.upsert(_points(spark, 5.0, 6.0, 7.0))
+        after = rows(_points(spark, 5.0, 6.0, 7.0))
+        assert rows(PointStore(spark, store.root).read()) == (after if stopped == "published" else before)
+    assert store.upsert(_points(spark, 5.0, 6.0, 7.0))
+    assert rows(store.read()) == after
+    assert rows(held) == before  # a reader keeps the state it began with
+
+
+def test_gaps_of_the_store(spark):
+    stored = spark.createDataFrame([("cml_temperature", " 1", "A\t", t(1), 1.0), ("cml_temperature", "1", "A", t(1), 2.0),
+                                    ("cml_temperature", "9", "B", t(2), 1.0), ("cml_rain_rate", "2", "A", t(1), 1.0)], SCHEMA)
+    computed = spark.createDataFrame([("cml_temperature", "1", "A", t(1), 1.0), ("cml_temperature", "2", "A", t(1), 1.0)], SCHEMA)
+    assert rows(pts.store_gaps(computed, stored)) == [(t(1), 2, 1, 0, True), (t(2), 0, 0, 1, False)]
