@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linktherm.llm.distributed import small_side
+from linktherm.llm.distributed import small_side, stage
 
 MIN_WORDS = 50
 WORD = r"[^\x20\x09-\x0D]+"
@@ -66,7 +66,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     runs = lines.select(*doc, F.explode(F.array_distinct(F.array(
         run(F.col("here"), F.col("end")), run(F.col("start"), F.col("here"))))).alias("run")).where("run is not null")
-    runs = runs.select(*doc, "run.*")
+    runs = stage(runs.select(*doc, "run.*"), "line_dedup")
     first = runs.groupBy("name").agg(
         F.min(F.struct(*doc, "first_line", "last_line")).alias("origin"), F.count("*").alias("copies"))
     copies = runs.join(first.where("copies > 1"), "name").where(
@@ -81,18 +81,18 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def _cleaned(docs: DataFrame, min_words: int) -> DataFrame:
-    """``docs`` with the new text and ``_deleted_lines``."""
-    runs = small_side(repeated_runs(docs, min_words).groupBy(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(
-        F.collect_list(F.struct("first_line", "last_line")).alias("_runs")), "line_dedup")
-    kept = F.filter(F.split("text", "\n"), lambda s, i: ~F.exists(
-        "_runs", lambda r: (i >= r["first_line"]) & (i <= r["last_line"])))
-    deleted = F.aggregate("_runs", F.lit(0), lambda n, r: n + r["last_line"] - r["first_line"] + 1)
-    joined = docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit("")))).join(
-        runs, (F.col("doc_id") == F.col("_doc")) & (F.col("_text") == F.col("_hash")), "left")
-    text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-                         F.coalesce(deleted, F.lit(0)).alias("_deleted_lines"))
+    """``row`` (a row of ``docs`` with the new text) and ``deleted`` (its number of deleted lines)."""
+    runs = small_side(repeated_runs(docs, min_words).groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.struct("first_line", "last_line")).alias("runs")), "line_dedup")
+    kept = F.filter(F.split("row.text", "\n"), lambda s, i: ~F.exists(
+        "runs", lambda r: (i >= r["first_line"]) & (i <= r["last_line"])))
+    deleted = F.aggregate("runs", F.lit(0), lambda n, r: n + r["last_line"] - r["first_line"] + 1)
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # keeps their names apart from those used here
+    rows = rows.withColumn("hash", F.xxhash64(F.coalesce("row.text", F.lit(""))))
+    joined = rows.join(runs, (F.col("row.doc_id") == F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left")
+    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    return joined.select(F.struct(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]).alias("row"),
+                         F.coalesce(deleted, F.lit(0)).alias("deleted"))
 
 
 def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -101,10 +101,11 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     Every row stays, with an empty text if all its lines are copies; null and empty texts are unchanged. Rows that
     repeat both doc_id and text are treated as one document and get the same text.
     """
-    return _cleaned(docs, min_words).withColumn("deleted_lines", F.col("_deleted_lines")).drop("_deleted_lines")
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c != "deleted_lines"]
+    return _cleaned(docs, min_words).select(*others, F.col("deleted").alias("deleted_lines"))
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated runs deleted, and without the documents that held nothing else."""
-    words_left = F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    return _cleaned(docs, min_words).where((F.col("_deleted_lines") == 0) | words_left).drop("_deleted_lines")
+    words_left = F.col("row.text").rlike(r"[^\x20\x09-\x0D]")
+    return _cleaned(docs, min_words).where((F.col("deleted") == 0) | words_left).select("row.*")

@@ -15,34 +15,30 @@ from linktherm.llm.distributed import running_totals, small_side, stage
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-MOST_SOURCES = 1_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-class SourceLimitError(ValueError):
-    """The table has more sources than the target computation takes."""
+def with_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:
+    """``sources`` (source, source_size) with ``target``: the words to take from each.
 
-
-def targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS,
-            most: float = MOST_REPEATS) -> dict[str | None, float]:
-    """Words to take from each source: shares by weight, none above ``most`` times its size, the excess shared again.
-
-    Weights repeat over the sources in code-point order, null last.
+    Weights repeat over the sources in code-point order, null last. The words of all sources are shared by weight; a
+    share stops at ``most`` times its source's size, and the excess is shared again until none is above.
     """
-    names = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
-    found: dict[str | None, float] = {}
-    free, left = list(names), float(sum(sizes.values()))
-    while free:
-        unit = left / sum(weight[s] for s in free)
-        full = [s for s in free if weight[s] * unit > most * sizes[s]]
-        if not full:
-            return found | {s: weight[s] * unit for s in free}
-        for s in full:
-            found[s] = float(most * sizes[s])
-            left -= found[s]
-        free = [s for s in free if s not in found]
-    return found
+    sources = stage(sources.select("source", "source_size", F.lit(0).alias("all"), F.col("source").isNull().alias("last"),
+                                   F.lit(1).cast("long").alias("one")), "mixing")
+    place = (F.col("place") % len(weights)).cast("int")
+    rows = stage(running_totals(sources, "all", ["last", "source"], "one", "place", "mixing").select(
+        "source", "source_size", F.lit([float(w) for w in weights])[place].alias("weight"),
+        (F.col("source_size") * float(most)).alias("top")), "mixing")
+    total, free = rows.agg(F.sum("source_size"), F.sum("weight")).first()
+    unit = float(total or 0) / (free or 1.0)  # words for each unit of weight
+    while True:
+        full = F.col("weight") * unit > F.col("top")
+        taken, free = rows.agg(F.sum(F.when(full, F.col("top"))), F.sum(F.when(~full, F.col("weight")))).first()
+        more = (total - (taken or 0.0)) / free if free else unit
+        if more <= unit:
+            return rows.select("source", "source_size", F.least(F.col("weight") * unit, "top").alias("target"))
+        unit = more
 
 
 def queued(docs: DataFrame, seed: int = 11) -> DataFrame:
@@ -55,15 +51,8 @@ def queued(docs: DataFrame, seed: int = 11) -> DataFrame:
     rows = docs.select(
         "doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"),
         F.xxhash64("doc_id", F.lit(seed)).alias("_turn"), F.xxhash64("text").alias("_text"))
-    rows = running_totals(rows, "source", ["_turn", "doc_id", "_text"], "size", "start", "mixing")
-    sums = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    found = sums.limit(MOST_SOURCES + 1).collect()
-    if len(found) > MOST_SOURCES:
-        raise SourceLimitError(f"more than {MOST_SOURCES} sources")
-    goal = targets({r["source"]: r["source_size"] for r in found})
-    table = docs.sparkSession.createDataFrame(
-        [(r["source"], r["source_size"], float(goal[r["source"]])) for r in found],
-        "_source string, source_size long, target double")
+    rows = running_totals(stage(rows, "mixing"), "source", ["_turn", "doc_id", "_text"], "size", "start", "mixing")
+    table = with_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))).withColumnRenamed("source", "_source")
     return rows.join(table, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "_text", "_turn")
 
 
@@ -105,8 +94,9 @@ def mixed_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
     """
     copies = stage(mix(docs, seed), "mixing").where("taken > size div 2")
     times = copies.groupBy("doc_id", "source", "start").agg(F.sort_array(F.collect_list("finish")).alias("times"))
-    times = times.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.struct(F.size("times").alias("n"), "times")).alias("_most"))
-    joined = docs.join(small_side(times, "mixing"), F.col("doc_id") == F.col("_id"))
-    order = ["_finish", "source", "doc_id"]
-    return (joined.withColumn("_finish", F.explode("_most.times"))
-            .repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns))
+    times = times.groupBy("doc_id").agg(F.max(F.struct(F.size("times").alias("n"), "times")).alias("most"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # keeps their names apart from those used here
+    joined = rows.join(small_side(times, "mixing"), F.col("row.doc_id") == F.col("doc_id"))
+    joined = joined.select("row", F.explode("most.times").alias("finish"))
+    order = ["finish", "row.source", "row.doc_id"]
+    return joined.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")

@@ -2,8 +2,9 @@
 
 The field is a linear chain over runs of neighbouring words that hold a digit
 or an at sign; other words cannot be part of an address or number. It is
-trained on the patterns' own finds in a bounded sample, and decoded by Viterbi
-in NumPy batches.
+trained on a small labelled table with forms that the patterns miss, such as
+phone numbers without a country code, and with access keys and passwords, and
+decoded by Viterbi in NumPy batches.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from linktherm.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
 FEATURES = 1 << 13
-TRAINING_DOCS = 4000
-TRAINING_WORDS = 24  # of each run, in training only
+LABELS = (*KINDS, "secret")  # the field also finds access keys, tokens and passwords
+TRAINING_TEXTS = 20_000
 STEPS = 80
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -34,7 +35,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MARKED = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 TRIGGER = re.compile(r"[0-9@]")
 
-Span = tuple[int, int, int]  # start, place in KINDS, end
+Span = tuple[int, int, int]  # start, place in LABELS, end
 
 
 def passes_luhn(digits: str) -> bool:
@@ -91,12 +92,12 @@ def word_features(word: str, before: str, after: str) -> list[int]:
 
     Digits as many as a card's also tell whether their check digit is right.
     """
-    shape, left, right = (re.sub(r"([aA])\1+", r"\1", w[:64].translate(SHAPES)) for w in (word, before, after))
+    shape, left, right = (re.sub(r"([aA])\1+", r"\1", w.translate(SHAPES)) for w in (word, before, after))
     short = re.sub(r"(.)\1+", r"\1", shape)
-    digits = "".join(c for c in word[:64] if c in "0123456789")
+    digits = "".join(c for c in word if c in "0123456789")
     check = passes_luhn(digits) if 14 <= len(digits) <= 19 else ""
     found = (f"s{shape}|{check}", f"c{short}|{check}", f"n{min(20, len(digits))}|{check}", f"l{short}|{left}", f"r{short}|{right}",
-             f"e{shape[:1]}{shape[-1:]}")
+             f"e{shape[:1]}{shape[-1:]}", f"m{min(5, len(word) // 8)}{'9' in shape}{'a' in shape}{'A' in shape}{'@' in shape}")
     return [zlib.crc32(f.encode()) % FEATURES for f in found]
 
 
@@ -107,7 +108,7 @@ def chain_features(text: str, run: list[tuple[int, int]]) -> list[list[int]]:
 
 @dataclass(frozen=True)
 class ChainField:
-    """A linear-chain conditional random field; label 0 is none, the others are KINDS."""
+    """A linear-chain conditional random field; label 0 is none, the others are LABELS."""
 
     words: np.ndarray  # features x labels
     steps: np.ndarray  # label x next label
@@ -147,7 +148,7 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 
 def fit(runs: list[list[list[int]]], labels: list[list[int]]) -> ChainField:
     """Maximum likelihood with weight decay; gradients by the forward-backward recursion over padded runs."""
-    n_labels = len(KINDS) + 1
+    n_labels = len(LABELS) + 1
     weights, moves = np.zeros((FEATURES, n_labels)), np.zeros((n_labels, n_labels))
     if not runs:
         weights[:, 0] = 1
@@ -184,26 +185,16 @@ def fit(runs: list[list[list[int]]], labels: list[list[int]]) -> ChainField:
     return ChainField(weights, moves)
 
 
-def train(docs: DataFrame, most: int = TRAINING_DOCS) -> ChainField:
-    """Fit on the patterns' finds in at most ``most`` documents with digits or at signs, those first by doc_id's hash."""
-    ship_package(docs.sparkSession)
-    ids = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(most)
-
-    def read(batches):
-        for frame in batches:
-            out = []
-            for text in frame["text"]:
-                spans = pattern_spans(text)
-                for run in chains(text):
-                    run = run[:TRAINING_WORDS]
-                    labels = [next((k + 1 for a, k, b in spans if a < end and b > start), 0) for start, end in run]
-                    out.append((labels, [f for word in chain_features(text, run) for f in word]))
-            yield pd.DataFrame(out, columns=["labels", "features"])
-
-    sample = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text").mapInPandas(
-        read, "labels array<int>, features array<int>").toPandas()
-    return fit([np.reshape(f, (len(y), -1)).tolist() for y, f in zip(sample["labels"], sample["features"])],
-               [list(y) for y in sample["labels"]])
+def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> ChainField:
+    """Fit on a small labelled table (text, spans of kind, start and end); of a larger one, ``most`` rows are used."""
+    runs, labels = [], []
+    for row in labelled.limit(most).collect():
+        text, spans = row["text"] or "", row["spans"] or []
+        for run in chains(text):
+            runs.append(chain_features(text, run))
+            labels.append([next((LABELS.index(s["kind"]) + 1 for s in spans if s["start"] < end and s["end"] > start), 0)
+                           for start, end in run])
+    return fit(runs, labels)
 
 
 def added_spans(text: str, run: list[tuple[int, int]], labels: np.ndarray, base: list[Span]) -> list[Span]:
@@ -226,7 +217,7 @@ def added_spans(text: str, run: list[tuple[int, int]], labels: np.ndarray, base:
 
 
 def joined(spans: list[Span]) -> str:
-    return ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in sorted(spans))
+    return ",".join(f"{LABELS[k]}:{a}:{b}" for a, k, b in sorted(spans))
 
 
 def find(docs: DataFrame, field: ChainField) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linktherm.llm import (
-    bin_packing, fingerprints, jaccard_join, line_dedup, mixing, packing, personal_data, quality, sharding, url_filter, vector_search,
+    bin_packing, fingerprints, jaccard_join, line_dedup, mixing, packing, personal_data, personal_data_examples, quality,
+    sharding, url_filter, vector_search,
 )
 from linktherm.llm.distributed import read_table
 
@@ -79,5 +80,4 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold email and IP addresses, card and phone numbers."""
-    docs = read_table(spark, folder, "documents")
-    return personal_data.find(docs, personal_data.train(docs))
+    return personal_data.find(read_table(spark, folder, "documents"), personal_data.train(personal_data_examples.examples(spark)))

@@ -21,6 +21,11 @@ UNEVEN = 0.02  # how far the fullest shard may be above its share before groups
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def bundle_count(shards: int) -> int:
+    """How many bundles small groups are put into: enough that each of ``shards`` gets several."""
+    return max(BUNDLES, 16 * shards)
+
+
 def place(items: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each item: largest items first, each where the dot product with the residual capacity is highest."""
     total = np.maximum(items.sum(axis=0), 1)
@@ -41,10 +46,11 @@ def kept_whole(groups: np.ndarray, total: np.ndarray, shards: int) -> np.ndarray
     total = np.maximum(total, 1)
     share = (groups / total).max(axis=1) * shards
     whole = share <= 1
+    bundles = bundle_count(shards)
     while True:
         kept = np.flatnonzero(whole)
-        rest = (total - groups[kept].sum(axis=0)) / BUNDLES
-        items = np.concatenate([groups[kept], np.tile(rest, (BUNDLES, 1))])
+        rest = (total - groups[kept].sum(axis=0)) / bundles
+        items = np.concatenate([groups[kept], np.tile(rest, (bundles, 1))])
         chosen = place(items, shards)
         loads = np.zeros((shards, items.shape[1]))
         np.add.at(loads, chosen, items / total * shards)
@@ -62,7 +68,7 @@ def shard(docs: DataFrame, shards: int, seed: int = 7) -> DataFrame:
 
     Returns doc_id, size (UTF-8 bytes and 1), text_crc32, shard and slot (0, 1, ... within the shard). A null text has
     size 1 and is a group with the empty text. Repeated doc_ids stay separate rows; an empty table gives no rows. The
-    driver sees at most BUNDLES bundles, and at most 3 / LARGE_SHARE large groups. Groups that don't stay whole are
+    driver sees at most :func:`bundle_count` bundles, and at most 3 / LARGE_SHARE large groups. Groups that don't stay whole are
     split into bundles.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -86,11 +92,12 @@ def shard(docs: DataFrame, shards: int, seed: int = 7) -> DataFrame:
     keep = kept_whole(large[amount].to_numpy(dtype=np.float64), np.array([total[c] for c in amount], dtype=np.float64),
                       shards) if len(large) else np.zeros(0, dtype=bool)
     whole, split = large["grp"][keep].tolist(), large["grp"][~keep].tolist()
-    bundle = F.pmod(F.col("grp"), F.lit(BUNDLES))
+    bundles = bundle_count(shards)
+    bundle = F.pmod(F.col("grp"), F.lit(bundles))
     if split:
-        bundle = F.when(F.col("grp").isin(split), F.pmod(F.xxhash64("grp", "doc_id"), F.lit(BUNDLES))).otherwise(bundle)
+        bundle = F.when(F.col("grp").isin(split), F.pmod(F.xxhash64("grp", "doc_id"), F.lit(bundles))).otherwise(bundle)
     if whole:
-        numbers = F.create_map(*[F.lit(x) for i, g in enumerate(whole) for x in (g, BUNDLES + i)])
+        numbers = F.create_map(*[F.lit(x) for i, g in enumerate(whole) for x in (g, bundles + i)])
         bundle = F.coalesce(numbers[F.col("grp")].cast("long"), bundle)
     rows = rows.withColumn("bundle", bundle.cast("int"))
     sums = rows.groupBy("bundle").agg(*amounts).toPandas().sort_values("bundle")

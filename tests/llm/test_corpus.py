@@ -16,7 +16,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linktherm.llm import (
-    fingerprints, jaccard_join, line_dedup, mixing, packing, personal_data, quality, sharding, url_filter, vector_search,
+    fingerprints, jaccard_join, line_dedup, mixing, packing, personal_data, personal_data_examples, quality, sharding,
+    url_filter, vector_search,
 )
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne", "tu", "ri") for b in ("ra", "sen", "tol", "vi", "dum", "pel")]
@@ -234,10 +235,15 @@ def test_urls_follow_rules_then_model(spark):
     assert all(r["verdict"] in ("allow", "block") for r in rows.values())
 
 
-def test_personal_data_patterns_and_model(spark):
+@pytest.fixture(scope="module")
+def field(spark):
+    return personal_data.train(personal_data_examples.examples(spark))
+
+
+def test_personal_data_patterns_and_model(spark, field):
     texts = ["mail a.b@c-d.org, card 4111 1111 1111 1111", "call +1 (222) 333-4444 or 10.0.0.255", "1.2.3.4.5.6.7.999 x@y", None, ""]
     data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = {r["doc_id"]: r for r in personal_data.find(data, personal_data.train(data)).collect()}
+    rows = {r["doc_id"]: r for r in personal_data.find(data, field).collect()}
     base = {0: "email:5:16,card:23:42", 1: "phone:5:22,ip:26:36", 2: "ip:0:7", 3: "", 4: ""}
     for i, spans in base.items():
         assert rows[i]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
@@ -266,11 +272,11 @@ def test_words_taken_are_those_of_the_mix(docs):
     assert sorted(r["taken"] for r in rows if r["taken"]) == sorted(r["taken"] for r in mixed)
 
 
-def test_empty_tables(docs):
+def test_empty_tables(docs, field):
     none = docs.where("doc_id < 0")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     for result in (jaccard_join.near_duplicates(none), sharding.shard(none, 8), packing.pack(none, path),
                    fingerprints.compare_with_edit(none), line_dedup.without_repeats(none), mixing.taken_words(none),
-                   personal_data.find(none, personal_data.train(none)),
+                   personal_data.find(none, field),
                    vector_search.top_k(none.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding")), "true")):
         assert result.isEmpty()
