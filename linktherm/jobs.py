@@ -22,6 +22,7 @@ from linktherm.operators import region as reg
 from linktherm.operators import trend as tr
 from linktherm.operators import trend_models as tm
 from linktherm.operators import variogram as vgm
+from linktherm.plans.daily import DailySurfaces
 from linktherm.plans.rounds import RoundJob, round_maps
 from linktherm.plans.stations import StationPlan
 from linktherm.plans.surface import SurfacePlan
@@ -404,6 +405,13 @@ def map_files(spark: SparkSession, folder: str, images: str | None = None) -> Da
     return made.select("round_end", "image_name", "width", "height", "vmin", "vmax", "opaque_pixels")
 
 
+def daily_surfaces(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean, lowest and highest air temperature of every map cell over the whole history."""
+    daily = DailySurfaces(spark, run_folder(spark, "daily_surfaces"))
+    daily.add(_surface(spark, folder).surface())
+    return daily.read()
+
+
 def map_validation(spark: SparkSession, folder: str) -> DataFrame:
     """How far each round's map misses at every station place when that place's own readings are left out."""
     return _surface(spark, folder).validation()

@@ -9,6 +9,7 @@ import pytest
 
 from linktherm.operators import points as pts
 from linktherm.sources.store import PointStore
+from linktherm.sources.versions import VersionedTable
 
 UTC = dt.timezone.utc
 SCHEMA = "measurement string, cml_id string, side string, time timestamp, temperature double"
@@ -53,18 +54,18 @@ def test_a_stop_at_any_step_leaves_the_old_or_the_new_store(spark, scratch, monk
     def stop(*_):
         raise Stop
 
-    write, publish = PointStore._write_version, PointStore._publish
+    write, publish = VersionedTable._write, VersionedTable._publish
     for stopped in ("nothing written", "half written", "written", "published"):
         with monkeypatch.context() as patch:
             if stopped == "nothing written":
-                patch.setattr(PointStore, "_write_version", stop)
+                patch.setattr(VersionedTable, "_write", stop)
             elif stopped == "half written":
-                patch.setattr(PointStore, "_write_version",
-                              lambda self, points, version: (write(self, points.limit(1), version), stop()))
+                patch.setattr(VersionedTable, "_write", lambda self, points, version, spread: (
+                    write(self, points.limit(1), version, spread), stop()))
             elif stopped == "written":
-                patch.setattr(PointStore, "_publish", stop)
+                patch.setattr(VersionedTable, "_publish", stop)
             else:
-                patch.setattr(PointStore, "_publish", lambda self, version: (publish(self, version), stop()))
+                patch.setattr(VersionedTable, "_publish", lambda self, version: (publish(self, version), stop()))
             with pytest.raises(Stop):
                 store.upsert(_points(spark, 5.0, 6.0, 7.0))
         after = rows(_points(spark, 5.0, 6.0, 7.0))
