@@ -40,18 +40,28 @@ ROUND_BLOCKS = 8  # tasks over which one round's tiles are spread
 DISTANCES = 4_000_000  # cell-to-station distances held at a time
 
 
-#: Rise of each variogram model from 0 towards 1 over h = distance / range; hole-effect goes above 1 on its way.
+#: Rise of each variogram model from 0 over h = distance / range, towards 1 or, if linear, on and on; hole-effect goes above
+#: 1 on its way.
 SHAPES = {
     "spherical": lambda h: 1.5 * np.minimum(h, 1.0) - 0.5 * np.minimum(h, 1.0) ** 3,
     "exponential": lambda h: 1 - np.exp(-3 * h),
     "gaussian": lambda h: 1 - np.exp(-(7 * h / 4) ** 2),
     "hole-effect": lambda h: 1 - (1 - 3 * h) * np.exp(-3 * h),
+    "linear": lambda h: h,
 }
 
 
+def rise(model: str, d: np.ndarray, reach: np.ndarray | float) -> np.ndarray:
+    """What a variogram adds to its nugget at distance ``d``, per unit of psill; for the power model ``reach`` is the exponent."""
+    return d ** reach if model == "power" else SHAPES[model](d / reach)
+
+
 @dataclass(frozen=True)
 class Variogram:
-    """gamma(d) = nugget + psill * shape(d / range); without a range it is nugget + psill throughout."""
+    """gamma(d) = nugget + psill * shape(d / range); without a range it is nugget + psill throughout.
+
+    The power model is nugget + psill * d ** range_m.
+    """
 
     nugget: float
     psill: float
@@ -61,7 +71,7 @@ class Variogram:
     def gamma(self, d: np.ndarray) -> np.ndarray:
         if self.range_m <= 0:
             return np.full_like(d, self.nugget + self.psill, dtype=np.float64)
-        return self.nugget + self.psill * SHAPES[self.model](d / self.range_m)
+        return self.nugget + self.psill * rise(self.model, d, self.range_m)
 
 
 def search_levels(s0: float, extent: float) -> int:

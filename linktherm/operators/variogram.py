@@ -9,23 +9,31 @@ pairs then follow exactly from location pairs:
 * locations a and b: n_a n_b pairs at their distance, with
   sum of squared differences n_b q_a + n_a q_b - 2 s_a s_b.
 
-So the pair work grows with distinct locations per round, not with rows. For
-rounds larger than a limit, the sampled variant draws a seeded uniform sample
-of rows first.
+So the pair work grows with distinct locations per round, not with rows.
+
+The sampled variant bounds the work of a large round, however many stations it
+has. Its rows are counted in square cells, and pairs of cells are put in rings
+by the distance between them. Each ring may hold a fixed number of pairs: a
+ring with fewer is taken whole, a larger one is sampled evenly and its pairs
+count for those left out. Thin bins, such as that of the largest distances,
+thus keep nearly all of their pairs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linktherm.operators.kriging import SHAPES
+from linktherm.operators.kriging import rise
+from linktherm.settings import VARIOGRAM_MODELS
 
 BINS = 6
 PAIR_PARTS = 8  # tasks among which the location pairs of one round are dealt
+CELLS_ACROSS = 32  # cells along the longer side of a sampled round's extent
+RING_PAIRS = 100_000  # row pairs drawn from each distance ring of a sampled round
 
 
 def location_moments(residuals: DataFrame) -> DataFrame:
@@ -58,8 +66,11 @@ def pair_sums(residuals: DataFrame) -> DataFrame:
     return between.unionByName(within)
 
 
-def binned(pairs: DataFrame, bins: int = BINS) -> DataFrame:
-    """Equal-width bins over [dmin, dmax] of each round; the last bin is closed."""
+def binned(pairs: DataFrame, bins: int = BINS, counted: str = "pairs") -> DataFrame:
+    """Equal-width bins over [dmin, dmax] of each round; the last bin is closed.
+
+    ``pairs`` weighs the means; the result's pair count is the sum of column ``counted``.
+    """
     rng = pairs.groupBy("round_end").agg(F.min("d").alias("dmin"), F.max("d").alias("dmax"))
     p = pairs.join(rng, "round_end")
     w = (F.col("dmax") - F.col("dmin")) / bins
@@ -69,7 +80,7 @@ def binned(pairs: DataFrame, bins: int = BINS) -> DataFrame:
     return p.groupBy("round_end", "bin").agg(
         (F.sum(F.col("d") * F.col("pairs")) / F.sum("pairs")).alias("lag"),
         (F.sum("sq") / F.sum("pairs") / 2).alias("semivariance"),
-        F.sum("pairs").cast("bigint").alias("pairs"),
+        F.sum(counted).cast("bigint").alias("pairs"),
     )
 
 
@@ -78,18 +89,58 @@ def empirical_variogram(residuals: DataFrame, bins: int = BINS) -> DataFrame:
     return binned(pair_sums(residuals), bins)
 
 
-def sampled_variogram(residuals: DataFrame, exact_limit: int = 20000, sample_rows: int = 8000, seed: int = 42,
+def sampled_variogram(residuals: DataFrame, exact_limit: int = 20000, ring_pairs: int = RING_PAIRS, seed: int = 42,
                       bins: int = BINS) -> DataFrame:
-    """As :func:`empirical_variogram`, but rounds above ``exact_limit`` rows use a seeded row sample.
+    """As :func:`empirical_variogram`, but rounds above ``exact_limit`` rows use a seeded sample of their row pairs.
 
-    Each row of a large round is kept when a hash of (ip, time, seed) falls
-    below ``sample_rows / n``; the same seed gives the same sample.
+    ``pairs`` then counts the pairs drawn, and the bins span the distances among them. The same seed gives the same sample.
     """
-    sizes = residuals.groupBy("round_end").agg(F.count(F.lit(1)).alias("_n"))
-    r = residuals.join(sizes, "round_end")
-    u = (F.pmod(F.xxhash64("ip", "time", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30))
-    keep = (F.col("_n") <= exact_limit) | (u < F.lit(float(sample_rows)) / F.col("_n"))
-    return empirical_variogram(r.where(keep).drop("_n"), bins)
+    extent = residuals.groupBy("round_end").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("x").alias("_x"), F.min("y").alias("_y"),
+        F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y")).alias("_side"))
+    rows = residuals.join(extent, "round_end")
+    exact = pair_sums(rows.where(F.col("_n") <= exact_limit).select(*residuals.columns))
+    drawn = sampled_pairs(rows.where(F.col("_n") > exact_limit), ring_pairs, seed)
+    return binned(exact.withColumn("drawn", F.col("pairs")).unionByName(drawn), bins, "drawn")
+
+
+def sampled_pairs(rows: DataFrame, ring_pairs: int, seed: int) -> DataFrame:
+    """(round_end, d, pairs, sq, drawn) per drawn row pair; ``pairs`` is how many pairs of its ring it stands for.
+
+    ``rows`` also has its round's least x and y (_x, _y) and longer side (_side). The pairs of two cells are numbered, and
+    every 1/share-th number is taken, with a random offset in each step; a share of 1 takes them all.
+    """
+    side = F.when(F.col("_side") > 0, F.col("_side") / CELLS_ACROSS).otherwise(F.lit(1.0))
+    order = Window.partitionBy("round_end", "cell").orderBy(F.xxhash64("ip", "time", F.lit(seed)), "ip", "time")
+    cell = F.struct(F.floor((F.col("x") - F.col("_x")) / side).alias("u"), F.floor((F.col("y") - F.col("_y")) / side).alias("v"))
+    rows = rows.select("round_end", "ip", "time", "x", "y", "residual", cell.alias("cell")).withColumn(
+        "at", F.row_number().over(order).cast("long") - 1)
+    cells = rows.groupBy("round_end", "cell").agg(F.count(F.lit(1)).alias("n"))
+
+    # at most (CELLS_ACROSS + 1) ** 2 cells a round
+    both = cells.select("round_end", F.col("cell").alias("cell_a"), F.col("n").alias("n_a")).join(
+        cells.select("round_end", F.col("cell").alias("cell_b"), F.col("n").alias("n_b")), "round_end").where("cell_a <= cell_b")
+    both = both.withColumns({
+        "ring": F.round(F.hypot(F.col("cell_a.u") - F.col("cell_b.u"), F.col("cell_a.v") - F.col("cell_b.v"))).cast("int"),
+        "all": F.col("n_a") * F.col("n_b")})
+    rings = both.groupBy("round_end", "ring").agg(F.least(F.lit(1.0), F.lit(float(ring_pairs)) / F.sum("all")).alias("share"))
+    steps = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("all") * F.col("share")) - 1)
+    # few rows that become many: spread them whatever their size
+    parts = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    numbers = both.join(rings, ["round_end", "ring"]).repartition(parts, "round_end", "cell_a", "cell_b").withColumn(
+        "step", F.explode(steps))
+    offset = F.pmod(F.xxhash64("cell_a", "cell_b", "step", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    numbers = numbers.withColumn("number", F.floor((F.col("step") + offset) / F.col("share"))).where(F.col("number") < F.col("all"))
+    numbers = numbers.select("round_end", "cell_a", "cell_b", "share", F.expr("number div n_b").alias("at_a"),
+                             (F.col("number") % F.col("n_b")).alias("at_b"))
+    numbers = numbers.where((F.col("cell_a") != F.col("cell_b")) | (F.col("at_a") < F.col("at_b")))
+    for end in ("a", "b"):
+        numbers = numbers.join(rows.select("round_end", *[F.col(c).alias(f"{c}_{end}") for c in ("cell", "at", "x", "y", "residual")]),
+                               ["round_end", f"cell_{end}", f"at_{end}"])
+    weight = 1 / F.col("share")
+    return numbers.select("round_end", F.hypot(F.col("x_a") - F.col("x_b"), F.col("y_a") - F.col("y_b")).alias("d"),
+                          weight.alias("pairs"), (weight * (F.col("residual_a") - F.col("residual_b")) ** 2).alias("sq"),
+                          F.lit(1).cast("bigint").alias("drawn"))
 
 
 # -- fit -------------------------------------------------------------------------------
@@ -108,18 +159,25 @@ FIT_SCHEMA = T.StructType([
 def fit_curve(lag: np.ndarray, gamma: np.ndarray, model: str = "spherical", grid: int = 120, steps: int = 300) -> tuple:
     """Bounded robust fit with soft-L1 loss: (psill, range, nugget, loss).
 
-    Bounds: 0 <= psill <= 10 max(gamma), 0 < range <= max(lag), 0 <= nugget <= max(gamma).
+    Bounds: 0 <= psill <= 10 max(gamma), 0 < range <= max(lag), 0 <= nugget <= max(gamma). The linear model has the range
+    max(lag), where it has risen by psill. The power model is nugget + psill * lag ** range, with 0.001 <= range <= 1.999.
+    Neither bounds psill from above.
     For a given range the model is linear in (psill, nugget), so these are found by iteratively reweighted least
     squares over the bounded rectangle, for many ranges at once. The best ranges of a grid are then refined. Where
-    several sets reach the least loss, the range nearest a quarter of the largest lag is taken, then the least psill.
+    several sets reach the least loss, the range nearest a quarter of the largest lag is taken (for the power model the one
+    nearest 1), then the least psill.
     """
     lag, gamma = np.asarray(lag, float), np.asarray(gamma, float)
     top, reach = (float(v.max()) if v.size else 0.0 for v in (gamma, lag))
     if reach <= 0:
         return 0.0, 0.0, float(gamma.mean()) if gamma.size else 0.0, 0.0
+    unit = reach if model == "power" else 1.0  # keeps powers of the lag near 1
+    start = 1.0 if model == "power" else reach / 4
 
     def solve(ranges: np.ndarray):
-        x = SHAPES[model](lag[None, :] / ranges[:, None])
+        x = rise(model, lag[None, :] / unit, ranges[:, None])
+        # an unbounded model's least loss lies where some point is not below the curve
+        most = top / np.where(x > 0, x, np.inf).min(axis=1) if model in ("linear", "power") else np.full(ranges.size, 10 * top)
         s, c = np.zeros(ranges.size), np.full(ranges.size, gamma.mean())
         for _ in range(steps):
             w = 1.0 / np.sqrt(1.0 + (c[:, None] + s[:, None] * x - gamma) ** 2)
@@ -128,11 +186,11 @@ def fit_curve(lag: np.ndarray, gamma: np.ndarray, model: str = "spherical", grid
             det = sw * sxx - sx * sx
             free_s = np.where(det > 1e-12 * sw * sxx, (sw * sxy - sx * sy) / np.where(det > 0, det, 1), 0.0)
             free_c = (sy - free_s * sx) / sw
-            inside = (free_s >= 0) & (free_s <= 10 * top) & (free_c >= 0) & (free_c <= top)
+            inside = (free_s >= 0) & (free_s <= most) & (free_c >= 0) & (free_c <= top)
             # outside the bounds the minimum lies on an edge of the rectangle
-            low, high = np.zeros_like(sw), np.full_like(sw, 10 * top)
+            low, high = np.zeros_like(sw), most
             safe = np.maximum(sxx, 1e-300)
-            edge_s = np.stack([low, high, np.clip(sxy / safe, 0, 10 * top), np.clip((sxy - top * sx) / safe, 0, 10 * top)])
+            edge_s = np.stack([low, high, np.clip(sxy / safe, 0, most), np.clip((sxy - top * sx) / safe, 0, most)])
             edge_c = np.stack([np.clip(sy / sw, 0, top), np.clip((sy - high * sx) / sw, 0, top), low, np.full_like(sw, top)])
             cost = edge_s ** 2 * sxx + edge_c ** 2 * sw + 2 * edge_s * edge_c * sx - 2 * edge_s * sxy - 2 * edge_c * sy
             best = cost.argmin(axis=0), np.arange(sw.size)
@@ -144,7 +202,8 @@ def fit_curve(lag: np.ndarray, gamma: np.ndarray, model: str = "spherical", grid
         error = c[:, None] + s[:, None] * x - gamma
         return s, c, np.sum(2 * error ** 2 / (np.sqrt(1 + error ** 2) + 1), axis=1)
 
-    ranges = np.unique(np.concatenate([np.linspace(reach / grid, reach, grid), lag[lag > 0], [reach / 4]]))
+    ranges = {"linear": np.array([reach]), "power": np.unique(np.append(np.linspace(0.001, 1.999, grid), start))}.get(
+        model, np.unique(np.concatenate([np.linspace(reach / grid, reach, grid), lag[lag > 0], [start]])))
     s, c, loss = solve(ranges)
 
     def refine(lows: np.ndarray, highs: np.ndarray) -> None:
@@ -164,12 +223,12 @@ def fit_curve(lag: np.ndarray, gamma: np.ndarray, model: str = "spherical", grid
 
     def nearest_best() -> int:
         tied = np.flatnonzero(loss <= loss.min() + max(1e-9 * loss.min(), 1e-12))
-        return int(tied[np.argmin(np.abs(ranges[tied] - reach / 4))])
+        return int(tied[np.argmin(np.abs(ranges[tied] - start))])
 
     for _ in range(4):
         refine(*around(np.array([nearest_best()])))
     b = nearest_best()
-    return float(s[b]), float(ranges[b]), float(c[b]), float(loss[b])
+    return float(s[b] / unit ** ranges[b]), float(ranges[b]), float(c[b]), float(loss[b])
 
 
 def fit_variogram(empirical: DataFrame, model: str = "spherical") -> DataFrame:
@@ -184,3 +243,22 @@ def fit_variogram(empirical: DataFrame, model: str = "spherical") -> DataFrame:
     # few rows, much work: spread the rounds whatever their size
     parts = 2 * empirical.sparkSession.sparkContext.defaultParallelism
     return empirical.repartition(parts, "round_end").groupBy("round_end").applyInPandas(fit, FIT_SCHEMA)
+
+
+def compare_models(empirical: DataFrame, models: tuple = VARIOGRAM_MODELS) -> DataFrame:
+    """Every model's fit per round, with ``best`` on the one of least loss (within 1e-6 the first of ``models``).
+
+    ``params`` is psill, range, nugget; for the linear model slope, nugget; for the power model scale, exponent, nugget.
+    """
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("lag")
+        fits = [fit_curve(pdf["lag"].to_numpy(), pdf["semivariance"].to_numpy(), m) for m in models]
+        params = [[s / r if r else 0.0, c] if m == "linear" else [s, r, c] for m, (s, r, c, _) in zip(models, fits)]
+        loss = np.array([f[3] for f in fits])
+        best = int(np.argmax(loss <= loss.min() + 1e-6))
+        return pd.DataFrame({"round_end": pdf["round_end"].iloc[0], "variogram_model": models, "params": params, "loss": loss,
+                             "best": np.arange(len(models)) == best})
+
+    parts = 2 * empirical.sparkSession.sparkContext.defaultParallelism
+    return empirical.repartition(parts, "round_end").groupBy("round_end").applyInPandas(
+        fit, "round_end timestamp, variogram_model string, params array<double>, loss double, best boolean")

@@ -37,7 +37,7 @@ NEIGHBOURS = 40
 MIN_STATION_ROWS = 3
 COLOUR_LEVELS = 15
 
-VARIOGRAM_MODELS = ("spherical", "exponential", "gaussian", "hole-effect")
+VARIOGRAM_MODELS = ("spherical", "exponential", "gaussian", "hole-effect", "linear", "power")
 
 # Streaming: how late a point may arrive after its window closed.
 LATE_ALLOWANCE_SECONDS = 2 * 3600
