@@ -313,6 +313,11 @@ def variogram_parameters(spark: SparkSession, folder: str) -> DataFrame:
         "round_end", "psill", F.col("range_m").alias("range"), "nugget", "loss")
 
 
+def variogram_model_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each of the six variogram models fits each round's station pairs, and which fits best."""
+    return vgm.compare_models(_surface(spark, folder).empirical_variogram)
+
+
 def forest_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Random-forest trend (100 trees, seed 42) per eligible round at each station row."""
     return tm.forest_trend(_surface(spark, folder).trend_inputs)
@@ -343,6 +348,11 @@ def surface_rounds(spark: SparkSession, folder: str) -> DataFrame:
     return _surface(spark, folder).surface()
 
 
+def surfaces_by_variogram_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each round's surface on inside cells with an exponential and with a gaussian variogram."""
+    return _surface(spark, folder).surfaces_by_model(("exponential", "gaussian"))
+
+
 def colour_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Colour scale per round from the exact median of the trend surface."""
     return maps.colour_scale(_surface(spark, folder).trend_surface)
@@ -394,6 +404,18 @@ def backfill_rounds(spark: SparkSession, folder: str, out: str | None = None) ->
     return RoundJob(spark, folder, out or job_folder(spark, "rounds", folder)).run()
 
 
+def scheduled_rounds(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every hourly round on what had arrived by its end, all into one store; returns the whole store.
+
+    This is what a job that runs on the hour leaves behind: later arrivals are lost. Rounds share no readings, so they are
+    computed together. ``out`` is as in :func:`hourly_round`, with a default folder of its own; a call after a stop goes on
+    with the maps that are missing.
+    """
+    job = RoundJob(spark, folder, out or job_folder(spark, "scheduled_rounds", folder), as_scheduled=True)
+    job.run()
+    return job.store().read()
+
+
 def map_files(spark: SparkSession, folder: str, images: str | None = None) -> DataFrame:
     """Write every round's map as a PNG file into ``images`` and list the files with their colour scales.
 

@@ -7,7 +7,7 @@ broadcast to the kriging tasks.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -168,15 +168,15 @@ class SurfacePlan:
         cand = self._search(self.round_sizes)
         return kr.krige_cells(cand, self.grid_cells, self.settings.neighbours, mode="neighbours")
 
-    def krige_residuals(self, variogram: DataFrame | FixedVariogram) -> DataFrame:
-        """Kriged residual per (round, inside cell) with a fixed or per-round fitted variogram."""
+    def krige_residuals(self, variogram: DataFrame | FixedVariogram, model: str | None = None) -> DataFrame:
+        """Kriged residual per (round, inside cell) with a fixed or per-round fitted variogram of ``model``."""
         if isinstance(variogram, FixedVariogram):
             model = "spherical"
             rounds = self.round_sizes.withColumns({
                 "nugget": F.lit(variogram.nugget), "psill": F.lit(variogram.sill),
                 "range_m": F.lit(variogram.range_m)})
         else:
-            model = self.settings.variogram_model
+            model = model or self.settings.variogram_model
             rounds = self.round_sizes.join(variogram.select("round_end", "nugget", "psill", "range_m"), "round_end")
         return kr.krige_cells(self._search(rounds), self.grid_cells, self.settings.neighbours, model=model)
 
@@ -195,9 +195,9 @@ class SurfacePlan:
         return kr.round_images(self._search(rounds), self.grid_cells, colours, self.settings.nx,
                                self.settings.ny, self.settings.neighbours, self.settings.variogram_model)
 
-    def surface(self, variogram: DataFrame | FixedVariogram | None = None) -> DataFrame:
+    def surface(self, variogram: DataFrame | FixedVariogram | None = None, model: str | None = None) -> DataFrame:
         """Regression-kriged surface on inside cells: trend(cell elevation) + kriged residual."""
-        res = self.krige_residuals(self.fitted_variogram if variogram is None else variogram)
+        res = self.krige_residuals(self.fitted_variogram if variogram is None else variogram, model)
         g = self.static_grid.select("i", "j", "lon", "lat", "elevation")
         rounds = self.linear_trend.join(self.fill, "round_end").select("round_end", "slope", "intercept",
                                                                         "fill_elevation")
@@ -207,6 +207,17 @@ class SurfacePlan:
         return s.select("round_end", "i", "j", "lon", "lat", trend.alias("trend"), "residual",
                         (trend + F.col("residual")).alias("air_temp"))
 
+    def surfaces_by_model(self, models: tuple[str, ...]) -> DataFrame:
+        """The surface with each of ``models`` as variogram, beside the parameters fitted to the round."""
+        empirical = stage(self.empirical_variogram, "empirical_variogram")
+        found = []
+        for model in models:
+            fitted = stage(vgm.fit_variogram(empirical, model), "variogram")
+            found.append(self.surface(fitted, model).join(fitted, "round_end").select(
+                "round_end", F.col("model").alias("variogram_model"), "i", "j", "psill", F.col("range_m").alias("range"), "nugget",
+                "air_temp"))
+        return reduce(DataFrame.unionByName, found)
+
     # -- single places -------------------------------------------------------------------
     def validation(self) -> DataFrame:
         """How far each round's map misses at its station places when their own readings are left out."""
