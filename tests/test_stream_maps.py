@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from linktherm.functions.times import round_end, window_end
 from linktherm.operators import points as pts
-from linktherm.plans.rounds import RoundJob
+from linktherm.plans.rounds import RoundJob, read_rounds
 from linktherm.plans.stations import StationPlan
 from linktherm.settings import PipelineSettings
-from linktherm.sources.tables import Tables
+from linktherm.sources.tables import TELEMETRY, Tables
 from linktherm.streaming.maps_stream import drawn_maps, run_stream_maps
+from linktherm.streaming.rounds_stream import run_stream_rounds, stored_predictions
 
 UTC = dt.timezone.utc
 SMALL = PipelineSettings(nx=30, ny=30)
@@ -87,3 +88,16 @@ def test_scheduled_rounds_leave_out_what_arrived_after_them(spark, tables, scrat
     before = sorted(map(tuple, job.store().read().collect()), key=str)
     job.run(START, START + 3 * HOUR, maps_enabled=False)
     assert sorted(map(tuple, job.store().read().collect()), key=str) == before
+
+
+def test_live_rounds_are_mapped_when_their_windows_have_closed(spark, tables, scratch, arrivals):
+    root = os.path.join(scratch, "live")
+    land(arrivals.where(F.col("ts") < F.lit(START + 2 * HOUR)), f"{root}/in", [START, START + 7 * HOUR])
+    for day in (20, 21):  # made-up points after the valid span, which only move the stream's clock on
+        at = dt.datetime(2026, 3, day, tzinfo=UTC)
+        spark.createDataFrame([(at, "1s10", "heartbeat", "Teplota", 0.0, at)], TELEMETRY).coalesce(1).write.mode(
+            "append").parquet(f"{root}/in")
+    run_stream_rounds(spark, f"{root}/in", tables, f"{root}/out", f"{root}/check", SMALL)
+    eligible = pts.eligible_rounds(stored_predictions(spark, f"{root}/out")).where("eligible")
+    drawn = [r["round_end"] for r in read_rounds(spark, f"{root}/out/maps").orderBy("round_end").collect()]
+    assert len(drawn) == 2 and drawn == [r["round_end"] for r in eligible.orderBy("round_end").collect()]
