@@ -91,7 +91,8 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256) -> Da
     right = blocks(rows.where("asks"), asking).select(
         F.col("block").alias("q"), F.col("ids").alias("q_ids"), F.col("data").alias("q_data"),
         F.explode(F.sequence(F.lit(0), F.lit(max(0, groups - 1)))).alias("block"))
-    best = left.join(right, ["q", "block"]).select("ids", "data", "q_ids", "q_data").mapInPandas(
+    # both sides hold many copies, which Spark's size estimates miss: a broadcast would gather them in the driver
+    best = left.join(right.hint("merge"), ["q", "block"]).select("ids", "data", "q_ids", "q_data").mapInPandas(
         score, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
