@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from linktherm.operators.variogram import empirical_variogram, sampled_variogram
 
@@ -56,3 +57,10 @@ def test_rows_at_one_place_and_no_rows(spark, rounds):
     exact, sampled = by_bin(empirical_variogram(one)), by_bin(sampled_variogram(one, 10, 10**9))
     pd.testing.assert_frame_equal(exact, sampled)
     assert sampled_variogram(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_station_pairs_are_never_rows_of_a_join(spark):
+    rows = spark.range(100).selectExpr("timestamp_seconds(id % 2 * 3600) round_end", "double(id) x", "0D y", "double(id % 7) residual")
+    found = empirical_variogram(rows)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r[1] for r in found.groupBy("round_end").agg(F.sum("pairs")).collect()] == [50 * 49 // 2] * 2
