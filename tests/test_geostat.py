@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -148,3 +149,13 @@ def test_lstm_matches_step_by_step():
     got = lstm_forward(x, w)
     want = _lstm_reference(x, w.kernel, w.recurrent, w.bias, w.dense_kernel, w.dense_bias)
     assert np.allclose(got, want, atol=1e-12)
+
+
+def test_svr_memory_grows_with_the_rows_only():
+    x = np.linspace(200, 900, 4000)
+    tracemalloc.start()
+    model = tm.svr_fit(x, np.full(4000, 5.0))
+    assert np.allclose(tm.svr_predict(model, x), 5.0, atol=0.11)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6  # a matrix of all row pairs has 128 MB
