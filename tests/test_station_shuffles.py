@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linktherm.operators import telemetry as tel
+from linktherm.operators import trend as tr
 
 
 @pytest.fixture
@@ -26,3 +27,19 @@ def test_a_radios_round_is_in_one_partition(points, monkeypatch):
     parts = tel.radio_valid_points(points).withColumn("part", F.spark_partition_id()).groupBy("ip", "round_end").agg(
         F.count_distinct("part").alias("parts"), F.count_distinct("time").alias("windows"))
     assert parts.agg(F.max("parts"), F.max("windows")).first() == (1, 6)
+
+
+def test_station_rows_are_not_shuffled_to_join_their_round(spark):
+    rows = spark.range(100).select(
+        F.timestamp_seconds(F.col("id") % 3 * 3600).alias("round_end"), F.timestamp_seconds("id").alias("time"),
+        F.col("id").cast("string").alias("ip"), F.rand(1).alias("x"), F.rand(2).alias("y"), F.rand(3).alias("elevation"),
+        F.rand(4).alias("air_temp"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = tr.trend_residuals(rows, tr.linear_trend(rows))
+        assert found.count() == 100
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
