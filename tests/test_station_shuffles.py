@@ -1,5 +1,7 @@
 """What is shuffled on the way from raw points to a round's variogram, on made-up points of a few radios."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +31,16 @@ def test_a_radios_round_is_in_one_partition(points, monkeypatch):
     assert parts.agg(F.max("parts"), F.max("windows")).first() == (1, 6)
 
 
+def test_points_are_shuffled_without_names(points, capsys):
+    other = points.withColumns({"measurement": F.lit("summit"), "field": F.lit("PrijimanaUroven")})
+    found = tel.radio_valid_points(points.union(other))
+    found.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len(shuffled) == 1 and "measurement" not in shuffled[0] and "field" not in shuffled[0]
+    names = found.groupBy("measurement", "field").count().orderBy("measurement").collect()
+    assert [tuple(r) for r in names] == [("1s10", "Teplota", 4000), ("summit", "PrijimanaUroven", 4000)]
+
+
 def test_station_rows_are_not_shuffled_to_join_their_round(spark):
     rows = spark.range(100).select(
         F.timestamp_seconds(F.col("id") % 3 * 3600).alias("round_end"), F.timestamp_seconds("id").alias("time"),
