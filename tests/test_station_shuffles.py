@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linktherm.operators import telemetry as tel
 from linktherm.operators import trend as tr
+from linktherm.session import stage
 
 
 @pytest.fixture
@@ -41,6 +42,27 @@ def test_points_are_shuffled_without_names(points, capsys):
     assert [tuple(r) for r in names] == [("1s10", "Teplota", 4000), ("summit", "PrijimanaUroven", 4000)]
 
 
+def test_points_are_sorted_by_their_clock_first(points):
+    plan = tel.window_means(points)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Sort \[(\w+)#", plan)) == {"ts"}
+
+
+def test_a_point_takes_five_numbers_of_the_shuffle(points, capsys):
+    tel.radio_valid_points(points).explain("formatted")
+    shuffled, = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+    assert shuffled == "5"
+
+
+def test_a_stages_shuffle_files_go_when_it_is_written(spark):
+    def files():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name.rsplit("/", 1)[-1] for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+    before = files()
+    rows = stage(spark.range(1000).repartition(3, "id").groupBy("id").count(), "shuffled")
+    assert not {f for f in files() - before if f.endswith(".data")}
+    assert rows.count() == 1000
+
+
 def test_station_rows_are_not_shuffled_to_join_their_round(spark):
     rows = spark.range(100).select(
         F.timestamp_seconds(F.col("id") % 3 * 3600).alias("round_end"), F.timestamp_seconds("id").alias("time"),
